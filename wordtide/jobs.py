@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from wordtide.operators import archive, offsets, records as recs, sinklog, sketches, words
 from wordtide.plans import replay
+from wordtide.sinks import counts
 from wordtide.sources import files
+from wordtide.session import fresh_dir
 from wordtide.sources.records import DEFAULT_TOPICS, first_landings, read_archive, subscribe
 
 UTC = dt.timezone.utc
@@ -48,8 +50,16 @@ def source_text_lines(spark: SparkSession, tables: str) -> DataFrame:
     return files.file_lines(files.read_producer_files(spark, f"{tables.rstrip('/')}/producer_files.parquet"))
 
 
-def text_file_to_topic(spark: SparkSession, tables: str) -> DataFrame:
-    return files.file_messages(files.read_producer_files(spark, f"{tables.rstrip('/')}/producer_files.parquet"))
+def text_file_to_topic(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Producer-file lines sent as messages into a record folder partitioned by topic.
+
+    Writes to ``folder`` (a new folder under the checkpoint folder by default)
+    and returns the messages read back from it.
+    """
+    folder = folder or fresh_dir(spark, "topic-messages")
+    msgs = files.file_messages(files.read_producer_files(spark, f"{tables.rstrip('/')}/producer_files.parquet"))
+    files.write_topic_folder(msgs, folder)
+    return spark.read.parquet(folder).select("file_id", "line_no", "topic", "value", "timestamp")
 
 
 # --- text and counts -----------------------------------------------------------------------------
@@ -83,11 +93,31 @@ def file_messages_word_counts(spark: SparkSession, tables: str, topics=DEFAULT_T
 
 def backfill_counts(spark: SparkSession, tables: str, start=DEFAULT_BACKFILL_START,
                     end=DEFAULT_BACKFILL_END, topics=DEFAULT_TOPICS) -> DataFrame:
-    """Recount of the words timed in [start, end), however late their records landed."""
+    """Recount of the words timed in [start, end), however late their records landed.
+
+    The time filter is pushed into the Parquet scan and applied before the
+    copies are de-duplicated; a record's copies share its timestamp.
+    """
     rng = words.in_time_range(subscribe(archive_records(spark, tables), topics), start, end)
     return words.count_words(words.words_of(first_landings(rng)))
 
 
+def backfill_time_range(spark: SparkSession, tables: str, count_table: str | None = None,
+                        start=DEFAULT_BACKFILL_START, end=DEFAULT_BACKFILL_END,
+                        topics=DEFAULT_TOPICS) -> DataFrame:
+    """Recount [start, end) and replace that range in the count table; returns the range as stored.
+
+    Without ``count_table``, a new table under the checkpoint folder is first
+    filled with the counts of every timestamp.
+    """
+    if count_table is None:
+        count_table = fresh_dir(spark, "count-table")
+        counts.write_counts(count_words(spark, tables, topics), count_table)
+    counts.replace_range(spark, backfill_counts(spark, tables, start, end, topics), count_table, start, end)
+    stored = counts.read_counts(spark, count_table)
+    return stored.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
+
+
 # --- sink shaping --------------------------------------------------------------------------------
 
 def to_records(spark: SparkSession, tables: str, topics=DEFAULT_TOPICS) -> DataFrame:
@@ -134,6 +164,12 @@ def latest_commits(spark: SparkSession, tables: str) -> DataFrame:
     return offsets.latest_commits(table(spark, tables, "committed_offsets"))
 
 
+def latest_commits_table(spark: SparkSession, tables: str, table_dir: str | None = None) -> DataFrame:
+    """The commit log merged into a commit table (new under the checkpoint folder by default)."""
+    table_dir = table_dir or fresh_dir(spark, "commit-table")
+    return offsets.upsert_commits(table(spark, tables, "committed_offsets"), table_dir)
+
+
 def consumer_lag(spark: SparkSession, tables: str) -> DataFrame:
     return offsets.consumer_lag(
         archive_records(spark, tables).select("topic", "partition", "offset"),

@@ -32,14 +32,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Stream checkpoints, staged rows and lineage cuts live under it, so they
-    survive the loss of any executor. Raises if the session does not name one.
+    survive the loss of any executor. Raises if the session has none.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    d = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return d.rstrip("/")

@@ -16,7 +16,12 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    small = df.checkpoint(eager=True)
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else ``df`` as is.
+
+    Without a checkpoint folder the small side is counted in place and
+    recomputed by the join.
+    """
+    small = df.checkpoint(eager=True) if df.sparkSession.sparkContext.getCheckpointDir() else df
     if small.count() <= max_rows:
         return F.broadcast(small)
     return small

@@ -54,3 +54,8 @@ def file_messages(files: DataFrame) -> DataFrame:
 
 def topic_files(files: DataFrame, topics: str | Iterable[str]) -> DataFrame:
     return files.where(F.col("topic").isin(parse_topics(topics)))
+
+
+def write_topic_folder(messages: DataFrame, folder: str) -> None:
+    """Append messages to a record folder partitioned by topic, one subfolder per topic."""
+    messages.write.mode("append").partitionBy("topic").parquet(folder)
