@@ -1,5 +1,10 @@
 import os
 import tempfile
+import time
+
+# Spark hands timestamps to Python in the process's local zone; keep it UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 

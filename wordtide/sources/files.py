@@ -39,7 +39,7 @@ def file_lines(files: DataFrame) -> DataFrame:
             "file_id",
             (F.col("pos") + 1).cast("int").alias("line_no"),
             "topic",
-            F.regexp_replace("line", "\r$", "").alias("value"),
+            F.regexp_replace("line", "\r\\z", "").alias("value"),
             "timestamp",
         )
     )
