@@ -36,7 +36,12 @@ def archive_records(spark: SparkSession, tables: str) -> DataFrame:
 
 def subscribed(spark: SparkSession, tables: str, topics: str | Iterable[str] = DEFAULT_TOPICS) -> DataFrame:
     """Records of ``topics``, each (topic, partition, offset) once, earliest landing first."""
-    return first_landings(subscribe(archive_records(spark, tables), topics))
+    return first_landings(subscribed_copies(spark, tables, topics))
+
+
+def subscribed_copies(spark: SparkSession, tables: str, topics: str | Iterable[str] = DEFAULT_TOPICS) -> DataFrame:
+    """Archived records of ``topics``, archive copies included."""
+    return subscribe(archive_records(spark, tables), topics)
 
 
 # --- sources -------------------------------------------------------------------------------------
@@ -197,50 +202,50 @@ def sink_log_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def watermark_words(spark: SparkSession, tables: str, delay_ms: int = replay.DEFAULT_DELAY_MS,
                     topics=DEFAULT_TOPICS) -> DataFrame:
-    return replay.watermarked_counts(subscribed(spark, tables, topics), delay_ms)
+    return replay.watermarked_counts(subscribed_copies(spark, tables, topics), delay_ms)
 
 
 def update_changelog(spark: SparkSession, tables: str, delay_ms: int = replay.DEFAULT_DELAY_MS,
                      topics=DEFAULT_TOPICS) -> DataFrame:
-    return replay.changelog(subscribed(spark, tables, topics), delay_ms)
+    return replay.changelog(subscribed_copies(spark, tables, topics), delay_ms)
 
 
 def update_changelog_lagged_watermark(spark: SparkSession, tables: str,
                                       delay_ms: int = replay.DEFAULT_DELAY_MS,
                                       topics=DEFAULT_TOPICS) -> DataFrame:
-    return replay.changelog(subscribed(spark, tables, topics), delay_ms, lag=2)
+    return replay.changelog(subscribed_copies(spark, tables, topics), delay_ms, lag=2)
 
 
 def live_state(spark: SparkSession, tables: str, delay_ms: int = replay.DEFAULT_DELAY_MS,
                topics=DEFAULT_TOPICS) -> DataFrame:
-    return replay.live_state(subscribed(spark, tables, topics), delay_ms)
+    return replay.live_state(subscribed_copies(spark, tables, topics), delay_ms)
 
 
 def late_word_audit(spark: SparkSession, tables: str, delay_ms: int = replay.DEFAULT_DELAY_MS,
                     topics=DEFAULT_TOPICS) -> DataFrame:
-    return replay.late_records(subscribed(spark, tables, topics), delay_ms)
+    return replay.late_records(subscribed_copies(spark, tables, topics), delay_ms)
 
 
 def batch_progress(spark: SparkSession, tables: str, delay_ms: int = replay.DEFAULT_DELAY_MS,
                    topics=DEFAULT_TOPICS) -> DataFrame:
-    return replay.batch_progress(subscribed(spark, tables, topics), delay_ms)
+    return replay.batch_progress(subscribed_copies(spark, tables, topics), delay_ms)
 
 
 def watermark_delay_sweep(spark: SparkSession, tables: str, delays_s=replay.DEFAULT_SWEEP_DELAYS_S,
                           topics=DEFAULT_TOPICS) -> DataFrame:
-    return replay.delay_sweep(subscribed(spark, tables, topics), delays_s)
+    return replay.delay_sweep(subscribed_copies(spark, tables, topics), delays_s)
 
 
 def event_time_records(spark: SparkSession, tables: str, delay_ms: int = replay.DEFAULT_DELAY_MS,
                        topics=DEFAULT_TOPICS) -> DataFrame:
-    return replay.event_time_records(subscribed(spark, tables, topics), delay_ms)
+    return replay.event_time_records(subscribed_copies(spark, tables, topics), delay_ms)
 
 
 def rejected_emissions(spark: SparkSession, tables: str, delay_ms: int = replay.DEFAULT_DELAY_MS,
                        topics=DEFAULT_TOPICS) -> DataFrame:
-    return replay.rejected_emissions(subscribed(spark, tables, topics), delay_ms)
+    return replay.rejected_emissions(subscribed_copies(spark, tables, topics), delay_ms)
 
 
 def sink_overcount_reconciliation(spark: SparkSession, tables: str, delay_ms: int = replay.DEFAULT_DELAY_MS,
                                   topics=DEFAULT_TOPICS) -> DataFrame:
-    return replay.overcount_reconciliation(subscribed(spark, tables, topics), delay_ms)
+    return replay.overcount_reconciliation(subscribed_copies(spark, tables, topics), delay_ms)

@@ -19,6 +19,9 @@ That rule is expressed here without running a stream:
 
 With ``lag=2`` the watermark is the one known a batch earlier, which is what a
 continuous run of Spark's micro-batch engine applies to late rows.
+
+Inputs are the subscribed archive records, copies included; each function
+keeps every record's first landing itself.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ from wordtide.functions.rules import SINK_WORD_LIMIT, narrow_count, reject_reaso
 from wordtide.functions.ids import random_uuid
 from wordtide.functions.text import decode_text, split_words
 from wordtide.schemas import RECORD_KEY
+from wordtide.sources.records import first_landings
 from wordtide.sizing import bounded_broadcast
 
 # Allowed lateness of the original job.
@@ -57,9 +61,13 @@ def batch_marks(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, lag: int =
     """Per landing: ``max_word_time``, ``prior_max`` (latest word time of the batches
     before it, lagged by ``lag``), ``watermark`` = prior_max - delay, and
     ``final_max`` (latest word time of all landings). Small and size-checked.
+
+    ``records`` may hold archive copies: they are resolved here on narrow
+    columns (identity, landing, time, has-words flag), never on payloads.
     """
-    per_batch = records.groupBy("landed_at").agg(
-        F.max(F.when(_has_words(), F.col("timestamp"))).alias("max_word_time"),
+    narrow = first_landings(records.select(*RECORD_KEY, "landed_at", "timestamp", _has_words().alias("has_words")))
+    per_batch = narrow.groupBy("landed_at").agg(
+        F.max(F.when(F.col("has_words"), F.col("timestamp"))).alias("max_word_time"),
         F.count(F.lit(1)).alias("records"),
     )
     order = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -lag)
@@ -85,7 +93,7 @@ def marked_words(records: DataFrame, marks: DataFrame, keep: Sequence[str] = ())
 
 def kept_words(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, lag: int = 1) -> DataFrame:
     marks = batch_marks(records, delay_ms, lag)
-    return marked_words(records, marks).where("kept")
+    return marked_words(first_landings(records), marks).where("kept")
 
 
 def watermarked_counts(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
@@ -121,7 +129,7 @@ def live_state(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFram
     marks = batch_marks(records, delay_ms)
     final_wm = F.timestamp_micros(_micros(F.col("final_max")) - F.lit(delay_ms * 1000))
     return (
-        marked_words(records, marks)
+        marked_words(first_landings(records), marks)
         .where(F.col("kept") & (F.col("timestamp") > final_wm))
         .groupBy(*KEY)
         .agg(F.count(F.lit(1)).alias("word_count"))
@@ -135,7 +143,7 @@ def late_records(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFr
     dropped together and no word rows are generated.
     """
     marks = batch_marks(records, delay_ms)
-    lines = records.join(marks.select("landed_at", "watermark"), "landed_at")
+    lines = first_landings(records).join(marks.select("landed_at", "watermark"), "landed_at")
     n_words = F.size(F.coalesce(split_words(decode_text("value")), F.array().cast("array<string>")))
     return (
         lines.where(_has_words() & F.col("watermark").isNotNull() & (F.col("timestamp") <= F.col("watermark")))
@@ -150,6 +158,7 @@ def late_records(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFr
 def batch_progress(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
     """Per landing: records, words, dropped words, watermark, latest word time, emissions."""
     marks = batch_marks(records, delay_ms)
+    records = first_landings(records)
     lines = records.join(marks.select("landed_at", "watermark"), "landed_at")
     n_words = F.size(F.coalesce(split_words(decode_text("value")), F.array().cast("array<string>")))
     late = F.col("watermark").isNotNull() & (F.col("timestamp") <= F.col("watermark"))
@@ -185,7 +194,7 @@ def delay_sweep(records: DataFrame, delays_s: Iterable[int] = DEFAULT_SWEEP_DELA
     """
     delays = [int(d) for d in delays_s]
     marks = batch_marks(records, 0)
-    words = marked_words(records, marks).withColumn(
+    words = marked_words(first_landings(records), marks).withColumn(
         "late_us",
         F.coalesce(_micros(F.col("prior_max")) - _micros(F.col("timestamp")), F.lit(-1).cast("long")),
     )
