@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.functions.text import word_rows
 from wordtide.operators import archive, offsets, records as recs, sinklog, sketches, words
 from wordtide.plans import replay
 from wordtide.sinks import counts
@@ -91,9 +92,7 @@ def word_totals(spark: SparkSession, tables: str, topics=DEFAULT_TOPICS) -> Data
 
 def file_messages_word_counts(spark: SparkSession, tables: str, topics=DEFAULT_TOPICS) -> DataFrame:
     pf = files.topic_files(files.read_producer_files(spark, f"{tables.rstrip('/')}/producer_files.parquet"), topics)
-    lines = files.file_lines(pf)
-    from wordtide.functions.text import word_rows
-    return words.count_words(word_rows(lines))
+    return words.count_words(word_rows(files.file_lines(pf)))
 
 
 def backfill_counts(spark: SparkSession, tables: str, start=DEFAULT_BACKFILL_START,
