@@ -56,3 +56,35 @@ def test_emission_ids_are_version4_and_repeatable(spark):
     ids2 = [r.id for r in df.select(job.emission_id("s").alias("id")).collect()]
     assert ids1 == ids2 and len(set(ids1)) == 2
     assert all(i[14] == "4" and i[19] in "89ab" and len(i) == 36 for i in ids1)
+
+
+def test_table_sink_restart_adds_no_repeats(spark):
+    """A batch replayed after a stop finds its rows already in the table and adds nothing."""
+    import uuid
+
+    from wordtide.sinks import jdbc
+
+    driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    url = f"jdbc:derby:memory:s{uuid.uuid4().hex[:8]};create=true"
+    jdbc.execute(spark, url, (
+        "CREATE TABLE message (id CHAR(36) PRIMARY KEY, word VARCHAR(90) NOT NULL, "
+        "word_count INTEGER NOT NULL, created_at TIMESTAMP NOT NULL DEFAULT CURRENT_TIMESTAMP)"), driver)
+    scratch = tempfile.mkdtemp(prefix="stream-")
+    inbox, ckpt = f"{scratch}/inbox", f"{scratch}/ckpt"
+    writer = job.BatchWriter(stream="test", quarantine=f"{scratch}/q", sink=job.SinkTable(url, "message", driver))
+    df = inputs.archive_df(spark, inputs.slice_rows())
+    empty = spark.createDataFrame([], ARCHIVED_RECORD)
+    for part in (range(0, 2), range(2, len(inputs.SLICES))):
+        for i in part:
+            df.where(F.col("landed_at") == inputs.landing(i)).coalesce(1).write.mode("append").parquet(inbox)
+            empty.coalesce(1).write.mode("append").parquet(inbox)
+        q = job.start(archive_stream(spark, inbox, maxFilesPerTrigger="1"), writer, ckpt,
+                      trigger={"availableNow": True})
+        q.awaitTermination()
+    # Replaying the first batch's rows by hand, as a retried batch would, changes nothing.
+    first = spark.createDataFrame([("a", inputs.at(10), 2), ("b", inputs.at(10), 1)],
+                                  "word string, timestamp timestamp, word_count long")
+    writer(first, 0)
+    stored = jdbc.read_table(spark, url, "message", driver).collect()
+    assert sorted((r.word, r.word_count) for r in stored) == _expected(inputs.CHANGELOG)
+    assert all(r.created_at is not None for r in stored)
