@@ -7,8 +7,10 @@ The table only grows; the checkpoint makes a restart resume after the last
 applied landing, and a replayed batch finds its rows already stored and adds
 nothing.
 
-The lookup of stored identities reads only the topics of the batch and, by
-Parquet statistics, only files whose offsets overlap the batch's offsets.
+The lookup of stored identities filters by literal offset ranges per topic
+partition of the batch, so it reads only the batch's topic folders and, by
+Parquet statistics, only row groups whose offsets overlap the batch's; as
+offsets rise with appends, old files are skipped.
 """
 
 from __future__ import annotations
@@ -35,13 +37,17 @@ class LandingMerge:
         try:
             if first.isEmpty():
                 return
-            # One row per topic partition of the batch: small.
-            bounds = first.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+            # One row per topic partition of the batch: small, and read on the driver to
+            # become literal filters that Parquet statistics and topic folders can prune by.
+            bounds = first.groupBy("topic", "partition").agg(
+                F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+            near = F.lit(False)
+            for b in bounds:
+                near = near | ((F.col("topic") == b.topic) & (F.col("partition") == b.partition)
+                               & F.col("offset").between(b.lo, b.hi))
             try:
-                stored = spark.read.parquet(self.table_dir).select(*RECORD_KEY)
-                near = stored.join(F.broadcast(bounds), ["topic", "partition"]).where(
-                    (F.col("offset") >= F.col("lo")) & (F.col("offset") <= F.col("hi"))).select(*RECORD_KEY)
-                new = first.join(near, RECORD_KEY, "left_anti")
+                stored = spark.read.parquet(self.table_dir).where(near).select(*RECORD_KEY)
+                new = first.join(stored, RECORD_KEY, "left_anti")
             except Exception as e:  # first landing: no table yet
                 if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
                     raise
