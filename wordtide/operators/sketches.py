@@ -10,7 +10,7 @@ DISTINCT_RSD = 0.01
 
 
 def distinct_words_per_minute(words: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct words per UTC minute of word time.
+    """Estimated distinct words per UTC minute of word time (whatever the session time zone).
 
     Each task keeps one fixed-size HyperLogLog++ sketch per minute and the
     sketches are merged after the shuffle, so a hot word or minute costs no
@@ -18,7 +18,7 @@ def distinct_words_per_minute(words: DataFrame, rsd: float = DISTINCT_RSD) -> Da
     standard deviations away.
     """
     return (
-        words.select(F.date_trunc("minute", "timestamp").alias("minute"), "word")
+        words.select(F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 60) * 60).alias("minute"), "word")
         .groupBy("minute")
         .agg(F.approx_count_distinct("word", rsd).alias("est_distinct"))
     )

@@ -1,7 +1,7 @@
 """A count table whose event-time ranges can be recounted and replaced.
 
 Rows ``(word, timestamp, word_count)`` are stored as Parquet under
-``hour=<event hour>/run=<run stamp>``. A write never deletes: replacing a time
+``hour=<hours since 1970 UTC>/run=<run stamp>``. A write never deletes: replacing a time
 range writes a new run of every hour the range touches, carrying over the rows
 of those hours that lie outside the range, and readers take the latest run of
 each hour. Rerunning a replacement writes the same rows again, so the table
@@ -16,11 +16,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-HOUR_FORMAT = "yyyy-MM-dd HH"
-
-
 def _hour(ts) -> F.Column:
-    return F.date_format(ts, HOUR_FORMAT)
+    """Event hour as hours since 1970 UTC, the same in every session time zone."""
+    return F.floor(F.unix_seconds(F.col(ts) if isinstance(ts, str) else ts) / 3600)
 
 
 def _stamp() -> int:
@@ -41,14 +39,13 @@ def write_counts(counts: DataFrame, table_dir: str, run: int | None = None) -> N
      .write.mode("append").partitionBy("hour", "run").parquet(table_dir))
 
 
-def hours_between(start: dt.datetime, end: dt.datetime) -> list[str]:
-    """Event hours that [start, end) touches, in the table's hour format (UTC)."""
-    cur = start.astimezone(dt.timezone.utc).replace(minute=0, second=0, microsecond=0)
-    out = []
-    while cur < end:
-        out.append(cur.strftime("%Y-%m-%d %H"))
-        cur += dt.timedelta(hours=1)
-    return out
+def hours_between(start: dt.datetime, end: dt.datetime) -> list[int]:
+    """Event hours (since 1970 UTC) that [start, end) touches; naive times are taken as UTC."""
+    def epoch_hour(t: dt.datetime, ceil: bool) -> int:
+        t = t if t.tzinfo else t.replace(tzinfo=dt.timezone.utc)
+        s = t.timestamp()
+        return int(-(-s // 3600)) if ceil else int(s // 3600)
+    return list(range(epoch_hour(start, False), epoch_hour(end, True)))
 
 
 def replace_range(spark: SparkSession, recount: DataFrame, table_dir: str,
