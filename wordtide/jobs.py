@@ -28,10 +28,12 @@ DEFAULT_BACKFILL_END = dt.datetime(2026, 3, 2, 2, 0, tzinfo=UTC)
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """The table ``name`` of the folder, as Parquet."""
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
 
 def archive_records(spark: SparkSession, tables: str) -> DataFrame:
+    """The record archive (all topics, copies included) in the archive schema."""
     return read_archive(spark, f"{tables.rstrip('/')}/topic_records.parquet")
 
 
@@ -48,11 +50,13 @@ def subscribed_copies(spark: SparkSession, tables: str, topics: str | Iterable[s
 # --- sources -------------------------------------------------------------------------------------
 
 def source_topics(spark: SparkSession, tables: str, topics=DEFAULT_TOPICS) -> DataFrame:
+    """What a subscriber of ``topics`` receives: each record once with its log columns unchanged."""
     return subscribed(spark, tables, topics).select(
         "topic", "partition", "offset", "key", "value", "timestamp", "timestampType")
 
 
 def source_text_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every line of every producer file as a text message on the file's topic, timed at its upload."""
     return files.file_lines(files.read_producer_files(spark, f"{tables.rstrip('/')}/producer_files.parquet"))
 
 
@@ -71,26 +75,32 @@ def text_file_to_topic(spark: SparkSession, tables: str, folder: str | None = No
 # --- text and counts -----------------------------------------------------------------------------
 
 def decode_payload(spark: SparkSession, tables: str, topics=DEFAULT_TOPICS) -> DataFrame:
+    """Each subscribed record's payload as text (malformed bytes repaired) with its time and identity."""
     return words.decode_payload(subscribed(spark, tables, topics))
 
 
 def split_words(spark: SparkSession, tables: str, topics=DEFAULT_TOPICS) -> DataFrame:
+    """Each subscribed record's words in order, as the job's tokenizer splits them, and their number."""
     return words.split_messages(subscribed(spark, tables, topics))
 
 
 def explode_words(spark: SparkSession, tables: str, topics=DEFAULT_TOPICS) -> DataFrame:
+    """One row per word of each subscribed record, with its place in the message and the record time."""
     return words.explode_words(subscribed(spark, tables, topics))
 
 
 def count_words(spark: SparkSession, tables: str, topics=DEFAULT_TOPICS) -> DataFrame:
+    """How often each word occurs at each exact timestamp over the subscribed topics; nothing dropped as late."""
     return words.count_words(words.words_of(subscribed(spark, tables, topics)))
 
 
 def word_totals(spark: SparkSession, tables: str, topics=DEFAULT_TOPICS) -> DataFrame:
+    """All-time occurrences per word, how many distinct timestamps it has, and its first and last."""
     return words.word_totals(count_words(spark, tables, topics))
 
 
 def file_messages_word_counts(spark: SparkSession, tables: str, topics=DEFAULT_TOPICS) -> DataFrame:
+    """Producer files of ``topics`` split into line messages, then counted per word and upload time."""
     pf = files.topic_files(files.read_producer_files(spark, f"{tables.rstrip('/')}/producer_files.parquet"), topics)
     return words.count_words(word_rows(files.file_lines(pf)))
 
@@ -125,10 +135,12 @@ def backfill_time_range(spark: SparkSession, tables: str, count_table: str | Non
 # --- sink shaping --------------------------------------------------------------------------------
 
 def to_records(spark: SparkSession, tables: str, topics=DEFAULT_TOPICS) -> DataFrame:
+    """Counts shaped for the sink table: fresh version-4 id, word, count narrowed to 32 bits (null if it overflows)."""
     return recs.to_records(count_words(spark, tables, topics))
 
 
 def reject_invalid_rows(spark: SparkSession, tables: str, topics=DEFAULT_TOPICS) -> DataFrame:
+    """Shaped records with the reason the sink table would reject each (null when accepted)."""
     shaped = to_records(spark, tables, topics)
     return recs.with_reject_reason(shaped).select("word", "word_count", "reason")
 
@@ -136,24 +148,29 @@ def reject_invalid_rows(spark: SparkSession, tables: str, topics=DEFAULT_TOPICS)
 # --- sketches ------------------------------------------------------------------------------------
 
 def approx_top_words(spark: SparkSession, tables: str, k: int = 100, topics=DEFAULT_TOPICS) -> DataFrame:
+    """The ``k`` most frequent words over the subscribed topics with their counts."""
     return sketches.top_words(words.words_of(subscribed(spark, tables, topics), keep=()), k)
 
 
 def approx_distinct_words_per_minute(spark: SparkSession, tables: str, topics=DEFAULT_TOPICS) -> DataFrame:
+    """Estimated distinct words per UTC minute of word time, from fixed-size sketches."""
     return sketches.distinct_words_per_minute(words.words_of(subscribed(spark, tables, topics)))
 
 
 # --- archive health ------------------------------------------------------------------------------
 
 def archive_duplicate_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Records the at-least-once archiver landed more than once, with their landings."""
     return archive.duplicate_report(archive_records(spark, tables))
 
 
 def topic_partition_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per topic partition: rows, records, offsets, tombstones, keyless and create-time records, time range."""
     return archive.partition_summary(archive_records(spark, tables))
 
 
 def malformed_payload_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Records whose payload cannot be counted as text (null, malformed, empty, only spaces), with the reason."""
     return archive.malformed_payloads(archive_records(spark, tables))
 
 
@@ -165,6 +182,7 @@ def record_archive_table(spark: SparkSession, tables: str) -> DataFrame:
 # --- consumer offsets ----------------------------------------------------------------------------
 
 def latest_commits(spark: SparkSession, tables: str) -> DataFrame:
+    """The commit in force per consumer group and partition, from the whole commit log."""
     return offsets.latest_commits(table(spark, tables, "committed_offsets"))
 
 
@@ -175,6 +193,7 @@ def latest_commits_table(spark: SparkSession, tables: str, table_dir: str | None
 
 
 def consumer_lag(spark: SparkSession, tables: str) -> DataFrame:
+    """Per consumer group and partition of its topics: log end, commit in force, lag and records still to read."""
     return offsets.consumer_lag(
         archive_records(spark, tables).select("topic", "partition", "offset"),
         table(spark, tables, "committed_offsets"),
@@ -183,6 +202,7 @@ def consumer_lag(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def resume_after_stop(spark: SparkSession, tables: str, group: str = offsets.DEFAULT_GROUP) -> DataFrame:
+    """The records consumer ``group`` still has to read after a stop, from its commits in force."""
     return offsets.records_to_resume(
         archive_records(spark, tables),
         table(spark, tables, "committed_offsets"),
@@ -194,6 +214,7 @@ def resume_after_stop(spark: SparkSession, tables: str, group: str = offsets.DEF
 # --- the sink table ------------------------------------------------------------------------------
 
 def sink_log_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per word of the sink table: emissions, largest and summed running counts, first and last insert."""
     return sinklog.sink_log_summary(table(spark, tables, "word_count_log"))
 
 
@@ -201,50 +222,60 @@ def sink_log_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def watermark_words(spark: SparkSession, tables: str, delay_ms: int = replay.DEFAULT_DELAY_MS,
                     topics=DEFAULT_TOPICS) -> DataFrame:
+    """Final count per (word, timestamp) of the words the stream keeps under the watermark."""
     return replay.watermarked_counts(subscribed_copies(spark, tables, topics), delay_ms)
 
 
 def update_changelog(spark: SparkSession, tables: str, delay_ms: int = replay.DEFAULT_DELAY_MS,
                      topics=DEFAULT_TOPICS) -> DataFrame:
+    """The stream's update-mode change log: per landing, every (word, timestamp) that changed and its new count."""
     return replay.changelog(subscribed_copies(spark, tables, topics), delay_ms)
 
 
 def update_changelog_lagged_watermark(spark: SparkSession, tables: str,
                                       delay_ms: int = replay.DEFAULT_DELAY_MS,
                                       topics=DEFAULT_TOPICS) -> DataFrame:
+    """The change log when batches run back to back, dropping by the watermark known a batch earlier."""
     return replay.changelog(subscribed_copies(spark, tables, topics), delay_ms, lag=2)
 
 
 def live_state(spark: SparkSession, tables: str, delay_ms: int = replay.DEFAULT_DELAY_MS,
                topics=DEFAULT_TOPICS) -> DataFrame:
+    """Counts the stream still holds in state after the last landing (keys after the final watermark)."""
     return replay.live_state(subscribed_copies(spark, tables, topics), delay_ms)
 
 
 def late_word_audit(spark: SparkSession, tables: str, delay_ms: int = replay.DEFAULT_DELAY_MS,
                     topics=DEFAULT_TOPICS) -> DataFrame:
+    """Records whose words the stream dropped as late, with the watermark that dropped them."""
     return replay.late_records(subscribed_copies(spark, tables, topics), delay_ms)
 
 
 def batch_progress(spark: SparkSession, tables: str, delay_ms: int = replay.DEFAULT_DELAY_MS,
                    topics=DEFAULT_TOPICS) -> DataFrame:
+    """Per landing: records, words, words dropped as late, watermark, latest word time and emissions."""
     return replay.batch_progress(subscribed_copies(spark, tables, topics), delay_ms)
 
 
 def watermark_delay_sweep(spark: SparkSession, tables: str, delays_s=replay.DEFAULT_SWEEP_DELAYS_S,
                           topics=DEFAULT_TOPICS) -> DataFrame:
+    """Words kept and dropped, keys kept and change-log rows for each candidate allowed lateness."""
     return replay.delay_sweep(subscribed_copies(spark, tables, topics), delays_s)
 
 
 def event_time_records(spark: SparkSession, tables: str, delay_ms: int = replay.DEFAULT_DELAY_MS,
                        topics=DEFAULT_TOPICS) -> DataFrame:
+    """The stream's accepted emissions as sink rows that keep event time (the true count is the largest)."""
     return replay.event_time_records(subscribed_copies(spark, tables, topics), delay_ms)
 
 
 def rejected_emissions(spark: SparkSession, tables: str, delay_ms: int = replay.DEFAULT_DELAY_MS,
                        topics=DEFAULT_TOPICS) -> DataFrame:
+    """The stream's emissions the sink table cannot hold, with the reason (its quarantine output)."""
     return replay.rejected_emissions(subscribed_copies(spark, tables, topics), delay_ms)
 
 
 def sink_overcount_reconciliation(spark: SparkSession, tables: str, delay_ms: int = replay.DEFAULT_DELAY_MS,
                                   topics=DEFAULT_TOPICS) -> DataFrame:
+    """Per storable word: true kept occurrences against the sum of its logged running counts."""
     return replay.overcount_reconciliation(subscribed_copies(spark, tables, topics), delay_ms)
