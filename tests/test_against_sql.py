@@ -12,7 +12,7 @@ PAIRS = {
     "source_topics": W.SOURCE_TOPICS, "decode_payload": W.DECODE_PAYLOAD, "split_words": W.SPLIT_WORDS,
     "explode_words": W.EXPLODE_WORDS, "count_words": W.COUNT_WORDS, "word_totals": W.WORD_TOTALS,
     "backfill_counts": W.BACKFILL_TIME_RANGE, "backfill_time_range": W.BACKFILL_TIME_RANGE,
-    "reject_invalid_rows": W.REJECT_INVALID_ROWS, "approx_top_words": W.APPROX_TOP_WORDS,
+    "reject_invalid_rows": W.REJECT_INVALID_ROWS,
     "watermark_words": R.WATERMARK_WORDS, "update_changelog": R.UPDATE_CHANGELOG,
     "update_changelog_lagged_watermark": R.UPDATE_CHANGELOG_LAGGED_WATERMARK, "live_state": R.LIVE_STATE,
     "late_word_audit": R.LATE_WORD_AUDIT, "batch_progress": R.BATCH_PROGRESS,

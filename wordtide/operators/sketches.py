@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +28,51 @@ def distinct_words_per_minute(words: DataFrame, rsd: float = DISTINCT_RSD) -> Da
     )
 
 
-def top_words(words: DataFrame, k: int = 100) -> DataFrame:
-    """The k most frequent words with their counts.
+# Counters kept per task by the frequent-words summary; the estimate of any word
+# is at most N / (COUNTERS + 1) below its true count, N being all words.
+COUNTERS = 2000
+
+
+def _compress(counts: pa.Table, counters: int) -> pa.Table:
+    """Misra-Gries step: subtract the (counters+1)-th largest count from all, keep the positive."""
+    if counts.num_rows <= counters:
+        return counts
+    idx = pc.select_k_unstable(counts, k=counters + 1, sort_keys=[("n", "descending")])
+    top = counts.take(idx).sort_by([("n", "descending")])
+    cut = top.column("n")[counters].as_py()
+    kept = top.slice(0, counters)
+    n = pc.subtract(kept.column("n"), cut)
+    return pa.table({"word": kept.column("word"), "n": n}).filter(pc.greater(n, 0))
+
+
+def _merge(a: pa.Table, b: pa.Table) -> pa.Table:
+    summed = pa.concat_tables([a, b]).group_by("word").aggregate([("n", "sum")])
+    return pa.table({"word": summed.column("word"), "n": summed.column("n_sum")})
+
+
+def _summaries(counters: int):
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = pa.table({"word": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
+        for batch in batches:
+            vc = pc.value_counts(batch.column(0))
+            counts = _merge(counts, pa.table({"word": vc.field("values"), "n": vc.field("counts")}))
+            if counts.num_rows > 4 * counters:
+                counts = _compress(counts, counters)
+        yield from _compress(counts, counters).to_batches()
+    return summarize
+
+
+def top_words(words: DataFrame, k: int = 100, counters: int = COUNTERS) -> DataFrame:
+    """The k most frequent words with estimated counts, in memory bounded per task.
 
-    Counts are combined on the map side before the shuffle by word, and the
-    top-k step keeps at most k rows per task before merging, so neither step
-    holds a whole partition in memory. The counts are exact, which is within
-    any stated error bound.
+    Each task folds its words into a Misra-Gries summary of at most
+    ``counters`` entries (mergeable summaries: the per-task under-estimates
+    add up to at most N / (counters + 1)); only the summaries are shuffled and
+    summed per word, and the top-k step keeps k rows per task. With the
+    default 2000 counters every estimate is within 0.0005 N below the true
+    count, so every word whose count beats the k-th largest by more than
+    0.001 N is listed.
     """
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("est_count"))
-    return counts.orderBy(F.col("est_count").desc(), F.col("word")).limit(k)
+    summaries = words.select("word").mapInArrow(_summaries(counters), "word string, n long")
+    est = summaries.groupBy("word").agg(F.sum("n").alias("est_count"))
+    return est.orderBy(F.col("est_count").desc(), F.col("word")).limit(k)

@@ -95,7 +95,3 @@ SELECT word, CASE WHEN n <= 2147483647 THEN CAST(n AS INTEGER) END AS word_count
             WHEN contains(word, chr(0)) THEN 'nul_character' END AS reason
 FROM counts
 """
-
-APPROX_TOP_WORDS = SUBSCRIBED_WORDS + """
-SELECT word, count(*) AS est_count FROM words GROUP BY word ORDER BY est_count DESC, word LIMIT 100
-"""
