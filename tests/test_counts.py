@@ -16,6 +16,7 @@ def _counts(df):
 
 def test_documented_example(spark):
     """Four lines sent twice, each send sharing one timestamp: 13 counts per send."""
+    # Sample messages made up for the test.
     lines = ["This is a message", "This is a text document", "Follow me", "This will be the last line"]
     rows = []
     for send, sec in enumerate((28, 48)):

@@ -9,6 +9,7 @@ T = dt.datetime(2026, 3, 2, 1, 0, tzinfo=dt.timezone.utc)
 
 
 def test_line_rules(spark):
+    # File bodies made up for the test.
     files = [
         (1, "p1", "t", "a\nb\n", T),            # final line feed adds no line
         (2, "p2", "t", "a\r\nb", T),            # CRLF, no final line end

@@ -54,6 +54,7 @@ def test_tokenizer_matches_java_model(spark, texts):
 
 
 def test_decode_replaces_maximal_subparts(spark):
+    # Deliberately malformed byte strings, made up for the test.
     payloads = [b"a\xffb", b"\xed\xa0\x80", b"\xe2\x82A", b"\xf0\x9f\x98", b"plain", "café".encode(), b""]
     df = spark.createDataFrame([(p,) for p in payloads] + [(None,)], "v binary")
     got = [r.t for r in df.select(decode_text("v").alias("t")).collect()]
@@ -61,6 +62,7 @@ def test_decode_replaces_maximal_subparts(spark):
 
 
 def test_sink_rules(spark):
+    # Words made up for the test, one per sink rule.
     rows = [
         ("ok", 1, None),
         ("", 2, None),
