@@ -19,13 +19,12 @@ ONLY_SPACES = "only_spaces"
 
 
 def duplicate_report(records: DataFrame) -> DataFrame:
-    """Records landed more than once: copies, first/last landing, copies within one file."""
-    per_landing = (
-        records.select(*RECORD_KEY, "landed_at")
-        .repartition(*RECORD_KEY)
-        .groupBy(*RECORD_KEY, "landed_at")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    """Records landed more than once: copies, first/last landing, copies within one file.
+
+    Copies are counted per (record, landing) with map-side combining, so a
+    record copied very many times still reaches the reducers as few rows.
+    """
+    per_landing = records.groupBy(*RECORD_KEY, "landed_at").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_landing.groupBy(*RECORD_KEY)
         .agg(

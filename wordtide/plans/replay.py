@@ -104,15 +104,11 @@ def watermarked_counts(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) ->
 def changelog_from_kept(kept: DataFrame) -> DataFrame:
     """Running kept count of each (word, timestamp) after each landing that changed it.
 
-    Both the per-landing count and the running sum run on one hash partitioning
-    by (word, timestamp); a key's rows per partition are at most one per landing.
+    Words are counted per (word, timestamp, landing) with map-side combining
+    first, so even a key holding a large share of all words leaves each task
+    as one row; the running sum then sees at most one row per key and landing.
     """
-    gained = (
-        kept.select("landed_at", *KEY)
-        .repartition(*KEY)
-        .groupBy(*KEY, "landed_at")
-        .agg(F.count(F.lit(1)).alias("gained"))
-    )
+    gained = kept.groupBy(*KEY, "landed_at").agg(F.count(F.lit(1)).alias("gained"))
     running = Window.partitionBy(*KEY).orderBy("landed_at").rowsBetween(Window.unboundedPreceding, 0)
     return gained.withColumn("word_count", F.sum("gained").over(running)).select(
         "landed_at", *KEY, "word_count", "gained"
@@ -190,7 +186,8 @@ def delay_sweep(records: DataFrame, delays_s: Iterable[int] = DEFAULT_SWEEP_DELA
     A word's lateness against the latest word time of earlier landings does not
     depend on the delay: it is kept under delay d exactly when that lateness is
     below d. So one pass computes every delay at once with conditional sums,
-    with no copy of the data per delay.
+    with no copy of the data per delay. Both aggregation levels combine on the
+    map side before their shuffles.
     """
     delays = [int(d) for d in delays_s]
     marks = batch_marks(records, 0)
@@ -198,12 +195,8 @@ def delay_sweep(records: DataFrame, delays_s: Iterable[int] = DEFAULT_SWEEP_DELA
         "late_us",
         F.coalesce(_micros(F.col("prior_max")) - _micros(F.col("timestamp")), F.lit(-1).cast("long")),
     )
-    per_gain = (
-        words.select("landed_at", *KEY, "late_us")
-        .repartition(*KEY)
-        .groupBy(*KEY, "landed_at")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("late_us").alias("late_us"))
-    )
+    per_gain = words.groupBy(*KEY, "landed_at").agg(
+        F.count(F.lit(1)).alias("n"), F.min("late_us").alias("late_us"))
     per_key = per_gain.groupBy(*KEY).agg(
         F.min("late_us").alias("key_late_us"),
         F.sum("n").alias("n"),
