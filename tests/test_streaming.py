@@ -88,3 +88,13 @@ def test_table_sink_restart_adds_no_repeats(spark):
     stored = jdbc.read_table(spark, url, "message", driver).collect()
     assert sorted((r.word, r.word_count) for r in stored) == _expected(inputs.CHANGELOG)
     assert all(r.created_at is not None for r in stored)
+
+
+def test_rocksdb_state_store_gives_the_same_emissions(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        assert _run(spark, idle_batches=True) == _expected(inputs.CHANGELOG)
+    finally:
+        spark.conf.set(key, before)
