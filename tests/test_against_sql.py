@@ -23,7 +23,7 @@ PAIRS = {
     "latest_commits_table": A.LATEST_COMMITS, "consumer_lag": A.CONSUMER_LAG,
     "resume_after_stop": A.RESUME_AFTER_STOP, "sink_log_summary": A.SINK_LOG_SUMMARY,
     "source_text_lines": A.SOURCE_TEXT_LINES, "text_file_to_topic": A.TEXT_FILE_TO_TOPIC,
-    "file_messages_word_counts": A.FILE_MESSAGES_WORD_COUNTS, "record_archive_table": A.RECORD_ARCHIVE_UPSERT,
+    "file_messages_word_counts": A.FILE_MESSAGES_WORD_COUNTS, "arrival_delay_profile": A.ARRIVAL_DELAY_PROFILE, "record_archive_table": A.RECORD_ARCHIVE_UPSERT,
 }
 
 

@@ -174,6 +174,11 @@ def malformed_payload_report(spark: SparkSession, tables: str) -> DataFrame:
     return archive.malformed_payloads(archive_records(spark, tables))
 
 
+def arrival_delay_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Per topic: records by delay band between timestamp and landing, future-dated ones apart."""
+    return archive.arrival_delay_profile(archive_records(spark, tables))
+
+
 def record_archive_table(spark: SparkSession, tables: str) -> DataFrame:
     """Each log record once, as first landed, over all topics."""
     return first_landings(archive_records(spark, tables))

@@ -93,3 +93,34 @@ def split_payload_quarantine(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(countable, quarantined): records apart by payload validity, reason on the quarantined."""
     tagged = records.withColumn("reason", payload_reason())
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
+
+
+# Upper bounds of the delay bands, in milliseconds: 2 s (the default lateness),
+# 1 minute, 1 hour, 1 day.
+DELAY_BANDS_MS = (2_000, 60_000, 3_600_000, 86_400_000)
+
+
+def arrival_delay_profile(records: DataFrame) -> DataFrame:
+    """Per topic: records by delay between their timestamp and their first landing.
+
+    ``future`` counts records timed after they landed (a clock running ahead,
+    which raises the watermark and makes on-time traffic late); the bands then
+    count delays up to 2 s, 1 minute, 1 hour and 1 day, and ``older`` the rest,
+    where reset clocks show up. Records are taken once, in their first landing.
+    """
+    first = records.groupBy(*RECORD_KEY).agg(
+        F.min("landed_at").alias("landed_at"),
+        F.min_by("timestamp", "landed_at").alias("timestamp"),
+    )
+    delay = (F.unix_micros("landed_at") - F.unix_micros("timestamp")) / 1000
+    bands = [F.sum(F.when(delay < 0, 1).otherwise(0)).cast("long").alias("future")]
+    lower = 0
+    for name, upper in zip(("within_2s", "within_1min", "within_1h", "within_1d"), DELAY_BANDS_MS):
+        in_band = (delay >= 0) & (delay <= upper) if lower == 0 else (delay > lower) & (delay <= upper)
+        bands.append(F.sum(F.when(in_band, 1).otherwise(0)).cast("long").alias(name))
+        lower = upper
+    bands.append(F.sum(F.when(delay > lower, 1).otherwise(0)).cast("long").alias("older"))
+    return first.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("records"), *bands,
+        F.max(F.when(delay < 0, -delay)).cast("long").alias("max_future_ms"),
+    )

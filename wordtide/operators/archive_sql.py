@@ -132,3 +132,19 @@ SELECT topic, "partition", "offset", "key", value, "timestamp", "timestampType",
   SELECT *, row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY landed_at) AS copy_no
   FROM topic_records) WHERE copy_no = 1
 """
+
+ARRIVAL_DELAY_PROFILE = """
+WITH first AS (
+  SELECT topic, "partition", "offset", min(landed_at) AS landed_at, arg_min("timestamp", landed_at) AS ts
+  FROM topic_records GROUP BY ALL
+), d AS (SELECT topic, (epoch_us(landed_at) - epoch_us(ts)) / 1000 AS delay FROM first)
+SELECT topic, count(*) AS records,
+       count(*) FILTER (WHERE delay < 0) AS future,
+       count(*) FILTER (WHERE delay >= 0 AND delay <= 2000) AS within_2s,
+       count(*) FILTER (WHERE delay > 2000 AND delay <= 60000) AS within_1min,
+       count(*) FILTER (WHERE delay > 60000 AND delay <= 3600000) AS within_1h,
+       count(*) FILTER (WHERE delay > 3600000 AND delay <= 86400000) AS within_1d,
+       count(*) FILTER (WHERE delay > 86400000) AS older,
+       CAST(max(-delay) FILTER (WHERE delay < 0) AS BIGINT) AS max_future_ms
+FROM d GROUP BY topic
+"""
