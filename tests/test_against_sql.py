@@ -1,5 +1,7 @@
 """Every job with an exact statement of its result is compared with DuckDB over the same tables."""
 
+import os
+
 import pytest
 
 from tests import compare
@@ -37,6 +39,21 @@ def test_job_matches_sql(spark, sf001, duck, name):
     compare.assert_same(getattr(jobs, name)(spark, sf001), duck, PAIRS[name])
 
 
+@pytest.fixture(scope="module")
+def odd_tables():
+    """The small table set with nulls, repeated rows and repeated keys, when present."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd table set")
+    return path, compare.duck(path)
+
+
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_job_matches_sql_on_odd_rows(spark, odd_tables, name):
+    path, con = odd_tables
+    compare.assert_same(getattr(jobs, name)(spark, path), con, PAIRS[name])
+
+
 def test_distinct_estimate_within_five_percent(spark, sf001, duck):
     est = {r.minute.replace(tzinfo=None): r.est_distinct
            for r in jobs.approx_distinct_words_per_minute(spark, sf001).collect()}
