@@ -28,3 +28,15 @@ def test_line_rules(spark):
         (6, 1, "x\r"),
         (7, 1, ""),
     ]
+
+
+def test_text_files_match_producer_file_lines(spark, tmp_path):
+    from wordtide.sources.files import text_file_messages
+
+    # File body made up for the test.
+    body = "one two\r\n\n   \nlast\r\rline\n"
+    path = tmp_path / "outbox.txt"
+    path.write_bytes(body.encode())
+    got = [r.value for r in text_file_messages(spark, str(path), "t", T).collect()]
+    rows = file_lines(spark.createDataFrame([(1, "p", "t", body, T)], PRODUCER_FILE)).orderBy("line_no")
+    assert got == [r.value for r in rows.collect()]

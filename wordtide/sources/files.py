@@ -59,3 +59,19 @@ def topic_files(files: DataFrame, topics: str | Iterable[str]) -> DataFrame:
 def write_topic_folder(messages: DataFrame, folder: str) -> None:
     """Append messages to a record folder partitioned by topic, one subfolder per topic."""
     messages.write.mode("append").partitionBy("topic").parquet(folder)
+
+
+def text_file_messages(spark: SparkSession, paths: str | list[str], topic: str, timestamp) -> DataFrame:
+    """Lines of plain text files as messages on ``topic`` at ``timestamp``.
+
+    Read with Spark's text source split at line feeds only, so blank lines and
+    lines of spaces stay messages and a lone carriage return stays in its
+    line; a carriage return before the line feed is removed, as for producer
+    files. Large files are split across tasks by the text source.
+    """
+    lines = spark.read.option("lineSep", "\n").text(paths)
+    return lines.select(
+        F.lit(topic).alias("topic"),
+        F.regexp_replace("value", "\r\\z", "").alias("value"),
+        F.lit(timestamp).cast("timestamp").alias("timestamp"),
+    )
