@@ -98,3 +98,32 @@ def test_rocksdb_state_store_gives_the_same_emissions(spark):
         assert _run(spark, idle_batches=True) == _expected(inputs.CHANGELOG)
     finally:
         spark.conf.set(key, before)
+
+
+def test_documented_example_through_the_table_sink(spark):
+    """Four lines sent twice, each send sharing one timestamp: 26 stored rows; a rerun adds none."""
+    import uuid
+
+    from wordtide.sinks import jdbc
+
+    driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    url = f"jdbc:derby:memory:s{uuid.uuid4().hex[:8]};create=true"
+    jdbc.execute(spark, url, (
+        "CREATE TABLE message (id CHAR(36) PRIMARY KEY, word VARCHAR(90) NOT NULL, "
+        "word_count INTEGER NOT NULL, created_at TIMESTAMP NOT NULL DEFAULT CURRENT_TIMESTAMP)"), driver)
+    # Sample messages made up for the test.
+    lines = ["This is a message", "This is a text document", "Follow me", "This will be the last line"]
+    rows = [("messages0", 0, send * 4 + i, None, text.encode(), inputs.at(sec), 0, inputs.landing(send))
+            for send, sec in enumerate((28, 48)) for i, text in enumerate(lines)]
+    scratch = tempfile.mkdtemp(prefix="stream-")
+    inbox, ckpt = f"{scratch}/inbox", f"{scratch}/ckpt"
+    inputs.archive_df(spark, rows).coalesce(1).write.parquet(inbox)
+    writer = job.BatchWriter(stream="example", quarantine=f"{scratch}/q", sink=job.SinkTable(url, "message", driver))
+    for _ in range(2):
+        q = job.start(archive_stream(spark, inbox, "messages0"), writer, ckpt, trigger={"availableNow": True})
+        q.awaitTermination()
+        stored = jdbc.read_table(spark, url, "message", driver).collect()
+        assert len(stored) == 26
+    counts = Counter((r.word, r.word_count) for r in stored)
+    assert counts[("This", 3)] == 2 and counts[("is", 2)] == 2 and counts[("me", 1)] == 2
+    assert len({r.id for r in stored}) == 26
