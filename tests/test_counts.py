@@ -105,3 +105,11 @@ def test_overcount(spark):
             for r in replay.overcount_reconciliation(recs).collect()}
     assert rows["a"] == (3, 5, 2, 2)
     assert rows["d"] == (2, 3, 2, 1)
+
+
+def test_deduplicated_input_gives_the_same_changelog(spark):
+    from wordtide.sources.records import first_landings as firsts
+    recs = inputs.archive_df(spark, inputs.slice_rows())
+    with_copies = recs.unionByName(recs.where(F.col("offset") == 0).withColumn("landed_at", F.lit(inputs.landing(4))))
+    assert _log(replay.changelog(with_copies)) == inputs.CHANGELOG
+    assert _log(replay.changelog(firsts(with_copies), deduplicated=True)) == inputs.CHANGELOG

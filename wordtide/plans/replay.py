@@ -21,7 +21,9 @@ With ``lag=2`` the watermark is the one known a batch earlier, which is what a
 continuous run of Spark's micro-batch engine applies to late rows.
 
 Inputs are the subscribed archive records, copies included; each function
-keeps every record's first landing itself.
+keeps every record's first landing itself. Pass ``deduplicated=True`` when the
+input already holds each record once (the merged record table), which skips
+the shuffle on record identity.
 """
 
 from __future__ import annotations
@@ -57,7 +59,12 @@ def _micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
-def batch_marks(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, lag: int = 1) -> DataFrame:
+def _firsts(records: DataFrame, deduplicated: bool) -> DataFrame:
+    return records if deduplicated else first_landings(records)
+
+
+def batch_marks(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, lag: int = 1,
+                deduplicated: bool = False) -> DataFrame:
     """Per landing: ``max_word_time``, ``prior_max`` (latest word time of the batches
     before it, lagged by ``lag``), ``watermark`` = prior_max - delay, and
     ``final_max`` (latest word time of all landings). Small and size-checked.
@@ -65,7 +72,8 @@ def batch_marks(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, lag: int =
     ``records`` may hold archive copies: they are resolved here on narrow
     columns (identity, landing, time, has-words flag), never on payloads.
     """
-    narrow = first_landings(records.select(*RECORD_KEY, "landed_at", "timestamp", _has_words().alias("has_words")))
+    narrow = _firsts(records.select(*RECORD_KEY, "landed_at", "timestamp", _has_words().alias("has_words")),
+                     deduplicated)
     per_batch = narrow.groupBy("landed_at").agg(
         F.max(F.when(F.col("has_words"), F.col("timestamp"))).alias("max_word_time"),
         F.count(F.lit(1)).alias("records"),
@@ -91,14 +99,16 @@ def marked_words(records: DataFrame, marks: DataFrame, keep: Sequence[str] = ())
     )
 
 
-def kept_words(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, lag: int = 1) -> DataFrame:
-    marks = batch_marks(records, delay_ms, lag)
-    return marked_words(first_landings(records), marks).where("kept")
+def kept_words(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, lag: int = 1,
+               deduplicated: bool = False) -> DataFrame:
+    marks = batch_marks(records, delay_ms, lag, deduplicated)
+    return marked_words(_firsts(records, deduplicated), marks).where("kept")
 
 
-def watermarked_counts(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
+def watermarked_counts(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS,
+                       deduplicated: bool = False) -> DataFrame:
     """Final count per (word, timestamp) of the words that survive the watermark."""
-    return kept_words(records, delay_ms).groupBy(*KEY).agg(F.count(F.lit(1)).alias("word_count"))
+    return kept_words(records, delay_ms, deduplicated=deduplicated).groupBy(*KEY).agg(F.count(F.lit(1)).alias("word_count"))
 
 
 def changelog_from_kept(kept: DataFrame) -> DataFrame:
@@ -115,31 +125,32 @@ def changelog_from_kept(kept: DataFrame) -> DataFrame:
     )
 
 
-def changelog(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, lag: int = 1) -> DataFrame:
+def changelog(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, lag: int = 1,
+              deduplicated: bool = False) -> DataFrame:
     """landed_at, word, timestamp, word_count: the update-mode change log of the stream."""
-    return changelog_from_kept(kept_words(records, delay_ms, lag)).drop("gained")
+    return changelog_from_kept(kept_words(records, delay_ms, lag, deduplicated)).drop("gained")
 
 
-def live_state(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
+def live_state(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, deduplicated: bool = False) -> DataFrame:
     """Counts still held in state after the last batch: keys later than the final watermark."""
-    marks = batch_marks(records, delay_ms)
+    marks = batch_marks(records, delay_ms, deduplicated=deduplicated)
     final_wm = F.timestamp_micros(_micros(F.col("final_max")) - F.lit(delay_ms * 1000))
     return (
-        marked_words(first_landings(records), marks)
+        marked_words(_firsts(records, deduplicated), marks)
         .where(F.col("kept") & (F.col("timestamp") > final_wm))
         .groupBy(*KEY)
         .agg(F.count(F.lit(1)).alias("word_count"))
     )
 
 
-def late_records(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
+def late_records(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, deduplicated: bool = False) -> DataFrame:
     """Records whose words were dropped as late, with the watermark that dropped them.
 
     Works per record: all words of a record share its time, so they are kept or
     dropped together and no word rows are generated.
     """
-    marks = batch_marks(records, delay_ms)
-    lines = first_landings(records).join(marks.select("landed_at", "watermark"), "landed_at")
+    marks = batch_marks(records, delay_ms, deduplicated=deduplicated)
+    lines = _firsts(records, deduplicated).join(marks.select("landed_at", "watermark"), "landed_at")
     n_words = F.size(F.coalesce(split_words(decode_text("value")), F.array().cast("array<string>")))
     return (
         lines.where(_has_words() & F.col("watermark").isNotNull() & (F.col("timestamp") <= F.col("watermark")))
@@ -151,10 +162,10 @@ def late_records(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFr
     )
 
 
-def batch_progress(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
+def batch_progress(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, deduplicated: bool = False) -> DataFrame:
     """Per landing: records, words, dropped words, watermark, latest word time, emissions."""
-    marks = batch_marks(records, delay_ms)
-    records = first_landings(records)
+    marks = batch_marks(records, delay_ms, deduplicated=deduplicated)
+    records = _firsts(records, deduplicated)
     lines = records.join(marks.select("landed_at", "watermark"), "landed_at")
     n_words = F.size(F.coalesce(split_words(decode_text("value")), F.array().cast("array<string>")))
     late = F.col("watermark").isNotNull() & (F.col("timestamp") <= F.col("watermark"))
@@ -180,7 +191,8 @@ def batch_progress(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> Data
     )
 
 
-def delay_sweep(records: DataFrame, delays_s: Iterable[int] = DEFAULT_SWEEP_DELAYS_S) -> DataFrame:
+def delay_sweep(records: DataFrame, delays_s: Iterable[int] = DEFAULT_SWEEP_DELAYS_S,
+                deduplicated: bool = False) -> DataFrame:
     """Words kept and dropped, keys kept and change-log rows for each allowed lateness.
 
     A word's lateness against the latest word time of earlier landings does not
@@ -190,8 +202,8 @@ def delay_sweep(records: DataFrame, delays_s: Iterable[int] = DEFAULT_SWEEP_DELA
     map side before their shuffles.
     """
     delays = [int(d) for d in delays_s]
-    marks = batch_marks(records, 0)
-    words = marked_words(first_landings(records), marks).withColumn(
+    marks = batch_marks(records, 0, deduplicated=deduplicated)
+    words = marked_words(_firsts(records, deduplicated), marks).withColumn(
         "late_us",
         F.coalesce(_micros(F.col("prior_max")) - _micros(F.col("timestamp")), F.lit(-1).cast("long")),
     )
@@ -225,29 +237,33 @@ def delay_sweep(records: DataFrame, delays_s: Iterable[int] = DEFAULT_SWEEP_DELA
     return total.select(F.inline(rows))
 
 
-def emissions(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, lag: int = 1) -> DataFrame:
+def emissions(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, lag: int = 1,
+              deduplicated: bool = False) -> DataFrame:
     """Change-log rows tagged with the sink's reject reason (null when accepted)."""
-    log = changelog(records, delay_ms, lag)
+    log = changelog(records, delay_ms, lag, deduplicated)
     return log.withColumn("reason", reject_reason("word", narrow_count("word_count"), SINK_WORD_LIMIT))
 
 
-def event_time_records(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
+def event_time_records(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS,
+                       deduplicated: bool = False) -> DataFrame:
     """Accepted emissions as sink rows that keep event time: id, word, timestamp, word_count."""
-    return emissions(records, delay_ms).where(F.col("reason").isNull()).select(
+    return emissions(records, delay_ms, deduplicated=deduplicated).where(F.col("reason").isNull()).select(
         random_uuid().alias("id"), "word", "timestamp", narrow_count("word_count").alias("word_count")
     )
 
 
-def rejected_emissions(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
+def rejected_emissions(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS,
+                       deduplicated: bool = False) -> DataFrame:
     """Emissions the sink cannot hold, with the reason: word, word_count (long), reason."""
-    return emissions(records, delay_ms).where(F.col("reason").isNotNull()).select(
+    return emissions(records, delay_ms, deduplicated=deduplicated).where(F.col("reason").isNotNull()).select(
         "word", F.col("word_count").cast("long").alias("word_count"), "reason"
     )
 
 
-def overcount_reconciliation(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
+def overcount_reconciliation(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS,
+                             deduplicated: bool = False) -> DataFrame:
     """Per storable word: true kept occurrences against the sum of its logged running counts."""
-    log = changelog_from_kept(kept_words(records, delay_ms))
+    log = changelog_from_kept(kept_words(records, delay_ms, deduplicated=deduplicated))
     storable = (F.char_length("word") <= SINK_WORD_LIMIT) & (F.instr("word", "\u0000") == 0)
     return (
         log.where(storable)
