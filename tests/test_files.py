@@ -40,3 +40,9 @@ def test_text_files_match_producer_file_lines(spark, tmp_path):
     got = [r.value for r in text_file_messages(spark, str(path), "t", T).collect()]
     rows = file_lines(spark.createDataFrame([(1, "p", "t", body, T)], PRODUCER_FILE)).orderBy("line_no")
     assert got == [r.value for r in rows.collect()]
+
+
+def test_command_line_lists_jobs():
+    from wordtide.__main__ import job_names
+    names = job_names()
+    assert "count_words" in names and "update_changelog" in names and "table" not in names
