@@ -15,7 +15,7 @@ WITH per AS (
          min("timestamp") AS mn, max("timestamp") AS mx
   FROM topic_records GROUP BY ALL
 )
-SELECT topic, "partition", sum(n) AS rows, count(*) AS records, min("offset") AS min_offset,
+SELECT topic, "partition", CAST(sum(n) AS BIGINT) AS rows, count(*) AS records, min("offset") AS min_offset,
        max("offset") AS max_offset, count(*) FILTER (WHERE tomb) AS tombstones,
        count(*) FILTER (WHERE keyless) AS keyless, min(mn) AS min_timestamp, max(mx) AS max_timestamp,
        count(*) FILTER (WHERE ct) AS create_time_records

@@ -82,7 +82,7 @@ dw AS (
          (p.pm IS NULL OR w."timestamp" > p.pm - to_seconds(d.delay_s)) AS kept
   FROM words w JOIN prior p USING (landed_at), delays d
 )
-SELECT delay_s,
+SELECT CAST(delay_s AS BIGINT) AS delay_s,
        CAST(count(*) FILTER (WHERE kept) AS BIGINT) AS kept_words,
        CAST(count(*) FILTER (WHERE NOT kept) AS BIGINT) AS dropped_words,
        CAST(count(DISTINCT (word, "timestamp")) FILTER (WHERE kept) AS BIGINT) AS kept_keys,
