@@ -43,3 +43,26 @@ def test_top_words_on_archive(spark, sf001):
     words = [r.word for r in words_of(jobs.subscribed(spark, sf001), keep=()).collect()]
     est = {r.word: r.est_count for r in jobs.approx_top_words(spark, sf001).collect()}
     _check_top(words, est, 100, 0.001)
+
+
+def test_summary_function_runs_without_the_package(tmp_path):
+    """Python workers may not have this package; the per-task function must travel by value."""
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from wordtide.operators.sketches import _summaries
+
+    blob = tmp_path / "fn.pkl"
+    blob.write_bytes(cloudpickle.dumps(_summaries(2)))
+    script = (
+        "import pickle, pyarrow as pa\n"
+        f"fn = pickle.loads(open({str(blob)!r}, 'rb').read())\n"
+        "out = list(fn(iter([pa.record_batch({'word': pa.array(['a', 'a', 'b', 'c', 'a'])})])))\n"
+        "print(sorted(zip(out[0].column(0).to_pylist(), out[0].column(1).to_pylist())))\n"
+    )
+    res = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, capture_output=True, text=True,
+                         env={"PATH": "/usr/bin:/bin"})
+    assert res.returncode == 0, res.stderr
+    assert res.stdout.strip() == "[('a', 2)]"

@@ -33,32 +33,37 @@ def distinct_words_per_minute(words: DataFrame, rsd: float = DISTINCT_RSD) -> Da
 COUNTERS = 2000
 
 
-def _compress(counts: pa.Table, counters: int) -> pa.Table:
-    """Misra-Gries step: subtract the (counters+1)-th largest count from all, keep the positive."""
-    if counts.num_rows <= counters:
-        return counts
-    idx = pc.select_k_unstable(counts, k=counters + 1, sort_keys=[("n", "descending")])
-    top = counts.take(idx).sort_by([("n", "descending")])
-    cut = top.column("n")[counters].as_py()
-    kept = top.slice(0, counters)
-    n = pc.subtract(kept.column("n"), cut)
-    return pa.table({"word": kept.column("word"), "n": n}).filter(pc.greater(n, 0))
-
+def _summaries(counters: int):
+    """The per-task summary function.
 
-def _merge(a: pa.Table, b: pa.Table) -> pa.Table:
-    summed = pa.concat_tables([a, b]).group_by("word").aggregate([("n", "sum")])
-    return pa.table({"word": summed.column("word"), "n": summed.column("n_sum")})
+    Everything it needs is defined inside it, so it travels to the Python
+    workers by value and does not require this package to be installed there.
+    """
 
+    def compress(counts: pa.Table) -> pa.Table:
+        """Misra-Gries step: subtract the (counters+1)-th largest count from all, keep the positive."""
+        if counts.num_rows <= counters:
+            return counts
+        idx = pc.select_k_unstable(counts, k=counters + 1, sort_keys=[("n", "descending")])
+        top = counts.take(idx).sort_by([("n", "descending")])
+        cut = top.column("n")[counters].as_py()
+        kept = top.slice(0, counters)
+        n = pc.subtract(kept.column("n"), cut)
+        return pa.table({"word": kept.column("word"), "n": n}).filter(pc.greater(n, 0))
+
+    def merge(a: pa.Table, b: pa.Table) -> pa.Table:
+        summed = pa.concat_tables([a, b]).group_by("word").aggregate([("n", "sum")])
+        return pa.table({"word": summed.column("word"), "n": summed.column("n_sum")})
 
-def _summaries(counters: int):
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = pa.table({"word": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
         for batch in batches:
             vc = pc.value_counts(batch.column(0))
-            counts = _merge(counts, pa.table({"word": vc.field("values"), "n": vc.field("counts")}))
+            counts = merge(counts, pa.table({"word": vc.field("values"), "n": vc.field("counts")}))
             if counts.num_rows > 4 * counters:
-                counts = _compress(counts, counters)
-        yield from _compress(counts, counters).to_batches()
+                counts = compress(counts)
+        yield from compress(counts).to_batches()
+
     return summarize
 
 
