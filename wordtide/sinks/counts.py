@@ -33,8 +33,14 @@ def read_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def write_counts(counts: DataFrame, table_dir: str, run: int | None = None) -> None:
-    """Add ``counts`` as a new run of every hour they cover."""
+    """Add ``counts`` as a new run of every hour they cover.
+
+    Rows are range-partitioned by (timestamp, word) first, so each task holds
+    a contiguous stretch of time and writes into few hour folders, and a busy
+    timestamp is still split across tasks by word.
+    """
     (counts.select("word", "timestamp", "word_count")
+     .repartitionByRange("timestamp", "word")
      .withColumn("hour", _hour("timestamp")).withColumn("run", F.lit(run or _stamp()).cast("long"))
      .write.mode("append").partitionBy("hour", "run").parquet(table_dir))
 
