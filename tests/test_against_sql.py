@@ -68,3 +68,17 @@ def test_random_ids_are_fresh_version4(spark, sf001):
     ids = [r.id for r in rows]
     assert len(set(ids)) == len(ids)
     assert all(len(i) == 36 and i[14] == "4" and i == i.lower() for i in ids)
+
+
+def test_quarantine_holds_the_reported_records_in_full(spark, sf001, tmp_path):
+    folder = str(tmp_path / "quarantine")
+    report = jobs.malformed_payload_report(spark, sf001, quarantine=folder)
+    held = spark.read.parquet(folder)
+    assert sorted(report.select("topic", "partition", "offset", "reason").collect()) == \
+        sorted(held.select("topic", "partition", "offset", "reason").collect())
+    assert held.where("reason = 'null_payload'").where("value IS NOT NULL").count() == 0
+
+
+def test_source_options_pass_through(spark, sf001):
+    got = jobs.source_topics(spark, sf001, mergeSchema="false").count()
+    assert got == jobs.source_topics(spark, sf001).count()

@@ -32,9 +32,9 @@ def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
 
-def archive_records(spark: SparkSession, tables: str) -> DataFrame:
+def archive_records(spark: SparkSession, tables: str, **options: str) -> DataFrame:
     """The record archive (all topics, copies included) in the archive schema."""
-    return read_archive(spark, f"{tables.rstrip('/')}/topic_records.parquet")
+    return read_archive(spark, f"{tables.rstrip('/')}/topic_records.parquet", **options)
 
 
 def subscribed(spark: SparkSession, tables: str, topics: str | Iterable[str] = DEFAULT_TOPICS) -> DataFrame:
@@ -49,9 +49,12 @@ def subscribed_copies(spark: SparkSession, tables: str, topics: str | Iterable[s
 
 # --- sources -------------------------------------------------------------------------------------
 
-def source_topics(spark: SparkSession, tables: str, topics=DEFAULT_TOPICS) -> DataFrame:
-    """What a subscriber of ``topics`` receives: each record once with its log columns unchanged."""
-    return subscribed(spark, tables, topics).select(
+def source_topics(spark: SparkSession, tables: str, topics=DEFAULT_TOPICS, **options: str) -> DataFrame:
+    """What a subscriber of ``topics`` receives: each record once with its log columns unchanged.
+
+    Extra ``options`` go to the Parquet reader.
+    """
+    return first_landings(subscribe(archive_records(spark, tables, **options), topics)).select(
         "topic", "partition", "offset", "key", "value", "timestamp", "timestampType")
 
 
@@ -169,9 +172,15 @@ def topic_partition_summary(spark: SparkSession, tables: str) -> DataFrame:
     return archive.partition_summary(archive_records(spark, tables))
 
 
-def malformed_payload_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Records whose payload cannot be counted as text (null, malformed, empty, only spaces), with the reason."""
-    return archive.malformed_payloads(archive_records(spark, tables))
+def malformed_payload_report(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
+    """Records whose payload cannot be counted as text (null, malformed, empty, only spaces), with the reason.
+
+    The listed records are also set aside in full under ``quarantine`` (a new
+    folder under the checkpoint folder by default), apart from the counted stream.
+    """
+    records = archive_records(spark, tables)
+    archive.quarantine_payloads(records, quarantine or fresh_dir(spark, "payload-quarantine"))
+    return archive.malformed_payloads(records)
 
 
 def arrival_delay_profile(spark: SparkSession, tables: str) -> DataFrame:

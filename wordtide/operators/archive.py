@@ -124,3 +124,18 @@ def arrival_delay_profile(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"), *bands,
         F.max(F.when(delay < 0, -delay)).cast("long").alias("max_future_ms"),
     )
+
+
+def quarantine_payloads(records: DataFrame, folder: str) -> None:
+    """Append the records of ``malformed_payloads`` in full, with their reason, to ``folder``.
+
+    Written by reason, apart from anything counted. Only rows that carry a
+    reason are joined to the report's identities (the first copy of a flagged
+    record is itself flagged), so clean payloads never cross the network.
+    """
+    flagged = malformed_payloads(records).select(*RECORD_KEY)
+    candidates = records.withColumn("reason", payload_reason()).where(F.col("reason").isNotNull())
+    w = Window.partitionBy(*RECORD_KEY).orderBy("landed_at")
+    firsts = candidates.join(flagged, RECORD_KEY, "left_semi") \
+        .withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+    firsts.write.mode("append").partitionBy("reason").parquet(folder)

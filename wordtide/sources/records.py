@@ -32,9 +32,10 @@ def parse_topics(topics: str | Iterable[str] | None) -> list[str]:
     return [t.strip(" ") for t in items if t.strip(" ")]
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archived records at ``path`` (Parquet), in the archive schema."""
-    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in ARCHIVED_RECORD])
+def read_archive(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """The archived records at ``path`` (Parquet), in the archive schema; ``options`` go to the reader."""
+    return spark.read.options(**options).parquet(path).select(
+        *[F.col(f.name).cast(f.dataType) for f in ARCHIVED_RECORD])
 
 
 def subscribe(records: DataFrame, topics: str | Iterable[str] = DEFAULT_TOPICS) -> DataFrame:
