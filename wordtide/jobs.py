@@ -142,10 +142,21 @@ def to_records(spark: SparkSession, tables: str, topics=DEFAULT_TOPICS) -> DataF
     return recs.to_records(count_words(spark, tables, topics))
 
 
-def reject_invalid_rows(spark: SparkSession, tables: str, topics=DEFAULT_TOPICS) -> DataFrame:
-    """Shaped records with the reason the sink table would reject each (null when accepted)."""
-    shaped = to_records(spark, tables, topics)
-    return recs.with_reject_reason(shaped).select("word", "word_count", "reason")
+def reject_invalid_rows(spark: SparkSession, tables: str, outputs: str | None = None,
+                        topics=DEFAULT_TOPICS) -> DataFrame:
+    """Shaped records with the reason the sink table would reject each (null when accepted).
+
+    Accepted and rejected rows are delivered as two outputs, ``<outputs>/accepted``
+    and ``<outputs>/rejected`` (a new folder under the checkpoint folder by
+    default), ready for the sink write and the quarantine; the result is read
+    back from both.
+    """
+    outputs = outputs or fresh_dir(spark, "shaped-records")
+    accepted, rejected = recs.split_accepted(to_records(spark, tables, topics))
+    accepted.write.parquet(f"{outputs}/accepted")
+    rejected.write.parquet(f"{outputs}/rejected")
+    back = spark.read.parquet(f"{outputs}/accepted").withColumn("reason", F.lit(None).cast("string"))
+    return back.unionByName(spark.read.parquet(f"{outputs}/rejected")).select("word", "word_count", "reason")
 
 
 # --- sketches ------------------------------------------------------------------------------------
