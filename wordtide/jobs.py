@@ -190,8 +190,11 @@ def malformed_payload_report(spark: SparkSession, tables: str, quarantine: str |
     folder under the checkpoint folder by default), apart from the counted stream.
     """
     records = archive_records(spark, tables)
-    archive.quarantine_payloads(records, quarantine or fresh_dir(spark, "payload-quarantine"))
-    return archive.malformed_payloads(records)
+    report = archive.malformed_payloads(records)
+    if spark.sparkContext.getCheckpointDir():  # computed once for the quarantine and the result
+        report = report.checkpoint()
+    archive.quarantine_payloads(records, quarantine or fresh_dir(spark, "payload-quarantine"), report)
+    return report
 
 
 def arrival_delay_profile(spark: SparkSession, tables: str) -> DataFrame:

@@ -126,14 +126,15 @@ def arrival_delay_profile(records: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_payloads(records: DataFrame, folder: str) -> None:
+def quarantine_payloads(records: DataFrame, folder: str, report: DataFrame | None = None) -> None:
     """Append the records of ``malformed_payloads`` in full, with their reason, to ``folder``.
 
     Written by reason, apart from anything counted. Only rows that carry a
     reason are joined to the report's identities (the first copy of a flagged
     record is itself flagged), so clean payloads never cross the network.
+    ``report`` is ``malformed_payloads(records)`` when already computed.
     """
-    flagged = malformed_payloads(records).select(*RECORD_KEY)
+    flagged = (report if report is not None else malformed_payloads(records)).select(*RECORD_KEY)
     candidates = records.withColumn("reason", payload_reason()).where(F.col("reason").isNotNull())
     w = Window.partitionBy(*RECORD_KEY).orderBy("landed_at")
     firsts = candidates.join(flagged, RECORD_KEY, "left_semi") \

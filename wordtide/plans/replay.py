@@ -163,24 +163,25 @@ def late_records(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, deduplica
 
 
 def batch_progress(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, deduplicated: bool = False) -> DataFrame:
-    """Per landing: records, words, dropped words, watermark, latest word time, emissions."""
+    """Per landing: records, words, dropped words, watermark, latest word time, emissions.
+
+    One pass over the words: counted per (landing, word, timestamp) first, with
+    map-side combining, then per landing; a key emits in a landing when any of
+    its words there was kept.
+    """
     marks = batch_marks(records, delay_ms, deduplicated=deduplicated)
-    records = _firsts(records, deduplicated)
-    lines = records.join(marks.select("landed_at", "watermark"), "landed_at")
-    n_words = F.size(F.coalesce(split_words(decode_text("value")), F.array().cast("array<string>")))
-    late = F.col("watermark").isNotNull() & (F.col("timestamp") <= F.col("watermark"))
-    per_batch = lines.groupBy("landed_at").agg(
-        F.sum(n_words).cast("long").alias("words"),
-        F.sum(F.when(late, n_words).otherwise(0)).cast("long").alias("dropped"),
+    words = marked_words(_firsts(records, deduplicated), marks)
+    per_key = words.groupBy("landed_at", *KEY).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(F.col("kept"), 0).otherwise(1)).alias("n_dropped"),
+        F.max(F.col("kept").cast("int")).alias("emits"),
     )
-    emissions = (
-        marked_words(records, marks).where("kept").select("landed_at", *KEY).distinct()
-        .groupBy("landed_at").agg(F.count(F.lit(1)).alias("emissions"))
+    per_batch = per_key.groupBy("landed_at").agg(
+        F.sum("n").alias("words"), F.sum("n_dropped").alias("dropped"), F.sum("emits").alias("emissions"),
     )
     return (
         marks.select("landed_at", "records", "watermark", "max_word_time")
         .join(per_batch, "landed_at", "left")
-        .join(emissions, "landed_at", "left")
         .select(
             "landed_at", F.col("records").cast("long").alias("records"),
             F.coalesce("words", F.lit(0)).cast("long").alias("words"),
