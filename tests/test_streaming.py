@@ -64,14 +64,14 @@ def test_table_sink_restart_adds_no_repeats(spark):
 
     from wordtide.sinks import jdbc
 
-    driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    derby = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     url = f"jdbc:derby:memory:s{uuid.uuid4().hex[:8]};create=true"
     jdbc.execute(spark, url, (
         "CREATE TABLE message (id CHAR(36) PRIMARY KEY, word VARCHAR(90) NOT NULL, "
-        "word_count INTEGER NOT NULL, created_at TIMESTAMP NOT NULL DEFAULT CURRENT_TIMESTAMP)"), driver)
+        "word_count INTEGER NOT NULL, created_at TIMESTAMP NOT NULL DEFAULT CURRENT_TIMESTAMP)"), derby)
     scratch = tempfile.mkdtemp(prefix="stream-")
     inbox, ckpt = f"{scratch}/inbox", f"{scratch}/ckpt"
-    writer = job.BatchWriter(stream="test", quarantine=f"{scratch}/q", sink=job.SinkTable(url, "message", driver))
+    writer = job.BatchWriter(stream="test", quarantine=f"{scratch}/q", sink=job.SinkTable(url, "message", derby))
     df = inputs.archive_df(spark, inputs.slice_rows())
     empty = spark.createDataFrame([], ARCHIVED_RECORD)
     for part in (range(0, 2), range(2, len(inputs.SLICES))):
@@ -85,7 +85,7 @@ def test_table_sink_restart_adds_no_repeats(spark):
     first = spark.createDataFrame([("a", inputs.at(10), 2), ("b", inputs.at(10), 1)],
                                   "word string, timestamp timestamp, word_count long")
     writer(first, 0)
-    stored = jdbc.read_table(spark, url, "message", driver).collect()
+    stored = jdbc.read_table(spark, url, "message", derby).collect()
     assert sorted((r.word, r.word_count) for r in stored) == _expected(inputs.CHANGELOG)
     assert all(r.created_at is not None for r in stored)
 
@@ -106,11 +106,11 @@ def test_documented_example_through_the_table_sink(spark):
 
     from wordtide.sinks import jdbc
 
-    driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    derby = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     url = f"jdbc:derby:memory:s{uuid.uuid4().hex[:8]};create=true"
     jdbc.execute(spark, url, (
         "CREATE TABLE message (id CHAR(36) PRIMARY KEY, word VARCHAR(90) NOT NULL, "
-        "word_count INTEGER NOT NULL, created_at TIMESTAMP NOT NULL DEFAULT CURRENT_TIMESTAMP)"), driver)
+        "word_count INTEGER NOT NULL, created_at TIMESTAMP NOT NULL DEFAULT CURRENT_TIMESTAMP)"), derby)
     # Sample messages made up for the test.
     lines = ["This is a message", "This is a text document", "Follow me", "This will be the last line"]
     rows = [("messages0", 0, send * 4 + i, None, text.encode(), inputs.at(sec), 0, inputs.landing(send))
@@ -118,11 +118,11 @@ def test_documented_example_through_the_table_sink(spark):
     scratch = tempfile.mkdtemp(prefix="stream-")
     inbox, ckpt = f"{scratch}/inbox", f"{scratch}/ckpt"
     inputs.archive_df(spark, rows).coalesce(1).write.parquet(inbox)
-    writer = job.BatchWriter(stream="example", quarantine=f"{scratch}/q", sink=job.SinkTable(url, "message", driver))
+    writer = job.BatchWriter(stream="example", quarantine=f"{scratch}/q", sink=job.SinkTable(url, "message", derby))
     for _ in range(2):
         q = job.start(archive_stream(spark, inbox, "messages0"), writer, ckpt, trigger={"availableNow": True})
         q.awaitTermination()
-        stored = jdbc.read_table(spark, url, "message", driver).collect()
+        stored = jdbc.read_table(spark, url, "message", derby).collect()
         assert len(stored) == 26
     counts = Counter((r.word, r.word_count) for r in stored)
     assert counts[("This", 3)] == 2 and counts[("is", 2)] == 2 and counts[("me", 1)] == 2
