@@ -20,7 +20,7 @@ def _words(text):
     return text.rstrip(" ").split(" ")
 
 
-def simulate(rows, lag=1):
+def simulate(rows, lag=1, delay_ms=DELAY_MS, stats=None):
     """Per landing in order: drop words at or before the watermark, emit changed running counts."""
     first = {}
     for topic, part, off, _, value, ts, _, landing in rows:
@@ -31,7 +31,7 @@ def simulate(rows, lag=1):
     maxima, counts, log = [], Counter(), []
     for i, landing in enumerate(landings):
         earlier = [m for m in maxima[: max(0, i - lag + 1)] if m is not None]
-        wm = max(earlier) - DELAY_MS if earlier else None
+        wm = max(earlier) - delay_ms if earlier else None
         gained, batch_max = Counter(), None
         for value, ts, at in first.values():
             if at != landing:
@@ -42,9 +42,13 @@ def simulate(rows, lag=1):
             for w in words:
                 if wm is None or ts > wm:
                     gained[(w, ts)] += 1
+                elif stats is not None:
+                    stats["dropped"] += 1
         for key, n in gained.items():
             counts[key] += n
             log.append((landing, key[0], key[1], counts[key]))
+            if stats is not None:
+                stats["kept"] += n
         maxima.append(batch_max)
     return sorted(log)
 
@@ -91,3 +95,18 @@ def test_changelog_matches_simulation(spark, spec):
     df = inputs.archive_df(spark, _as_spark(records))
     assert _from_spark(replay.changelog(df)) == simulate(records)
     assert _from_spark(replay.changelog(df, lag=2)) == simulate(records, lag=2)
+
+
+@settings(max_examples=12, deadline=None)
+@given(rows)
+def test_delay_sweep_matches_simulation(spark, spec):
+    records = _archive(spec)
+    df = inputs.archive_df(spark, _as_spark(records))
+    delays = [0, 1, 2, 5]
+    got = {r.delay_s: (r.kept_words, r.dropped_words, r.kept_keys, r.emissions)
+           for r in replay.delay_sweep(df, delays).collect()}
+    for d in delays:
+        stats = Counter()
+        log = simulate(records, delay_ms=d * 1000, stats=stats)
+        keys = len({(w, ts) for _, w, ts, _ in log})
+        assert got[d] == (stats["kept"], stats["dropped"], keys, len(log)), d
