@@ -110,3 +110,48 @@ def test_delay_sweep_matches_simulation(spark, spec):
         log = simulate(records, delay_ms=d * 1000, stats=stats)
         keys = len({(w, ts) for _, w, ts, _ in log})
         assert got[d] == (stats["kept"], stats["dropped"], keys, len(log)), d
+
+
+def simulate_progress(rows):
+    """Per landing: records, words, dropped words, watermark (ms), latest word time (ms), emissions."""
+    first = {}
+    for topic, part, off, _, value, ts, _, landing in rows:
+        key = (topic, part, off)
+        if key not in first or landing < first[key][2]:
+            first[key] = (value, ts, landing)
+    out, prior = [], None
+    for landing in sorted({at for _, _, at in first.values()}):
+        wm = prior - DELAY_MS if prior is not None else None
+        recs = [(v, ts) for v, ts, at in first.values() if at == landing]
+        words = dropped = 0
+        top, keys = None, set()
+        for value, ts in recs:
+            ws = _words(value.decode() if value is not None else None)
+            words += len(ws)
+            if ws:
+                top = ts if top is None else max(top, ts)
+            for w in ws:
+                if wm is not None and ts <= wm:
+                    dropped += 1
+                else:
+                    keys.add((w, ts))
+        out.append((landing, len(recs), words, dropped, wm, top, len(keys)))
+        if top is not None:
+            prior = top if prior is None else max(prior, top)
+    return out
+
+
+@settings(max_examples=12, deadline=None)
+@given(rows)
+def test_batch_progress_matches_simulation(spark, spec):
+    records = _archive(spec)
+    df = inputs.archive_df(spark, _as_spark(records))
+
+    def ms(t):
+        return None if t is None else round((inputs.utc(t) - inputs.BASE).total_seconds() * 1000)
+
+    got = sorted(
+        (int((inputs.utc(r.landed_at) - inputs.LANDING0).total_seconds() // 600), r.records, r.words,
+         r.dropped, ms(r.watermark), ms(r.max_word_time), r.emissions)
+        for r in replay.batch_progress(df).collect())
+    assert got == simulate_progress(records)
