@@ -155,3 +155,48 @@ def test_batch_progress_matches_simulation(spark, spec):
          r.dropped, ms(r.watermark), ms(r.max_word_time), r.emissions)
         for r in replay.batch_progress(df).collect())
     assert got == simulate_progress(records)
+
+
+def simulate_state_and_late(rows):
+    """Keys left in state after the last landing, and records dropped as late with their lateness."""
+    first = {}
+    for topic, part, off, _, value, ts, _, landing in rows:
+        key = (topic, part, off)
+        if key not in first or landing < first[key][2]:
+            first[key] = (value, ts, landing)
+    prior, kept, late = None, Counter(), []
+    for landing in sorted({at for _, _, at in first.values()}):
+        wm = prior - DELAY_MS if prior is not None else None
+        top = None
+        for key, (value, ts, at) in sorted(first.items()):
+            if at != landing:
+                continue
+            ws = _words(value.decode() if value is not None else None)
+            if ws:
+                top = ts if top is None else max(top, ts)
+                if wm is not None and ts <= wm:
+                    late.append((key[1], key[2], len(ws), wm - ts))
+                else:
+                    for w in ws:
+                        kept[(w, ts)] += 1
+        if top is not None:
+            prior = top if prior is None else max(prior, top)
+    final = prior - DELAY_MS if prior is not None else None
+    state = sorted((w, ts, n) for (w, ts), n in kept.items() if final is None or ts > final)
+    return state, sorted(late)
+
+
+@settings(max_examples=12, deadline=None)
+@given(rows)
+def test_live_state_and_late_records_match_simulation(spark, spec):
+    records = _archive(spec)
+    df = inputs.archive_df(spark, _as_spark(records))
+
+    def ms(t):
+        return round((inputs.utc(t) - inputs.BASE).total_seconds() * 1000)
+
+    state = sorted((r.word, ms(r.timestamp), r.word_count) for r in replay.live_state(df).collect())
+    late = sorted((r.partition, r.offset, r.words_dropped, r.lateness_ms) for r in replay.late_records(df).collect())
+    want_state, want_late = simulate_state_and_late(records)
+    assert state == want_state
+    assert late == want_late
