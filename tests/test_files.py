@@ -46,3 +46,11 @@ def test_command_line_lists_jobs():
     from wordtide.__main__ import job_names
     names = job_names()
     assert "count_words" in names and "update_changelog" in names and "table" not in names
+
+
+def test_kafka_subscription_options():
+    from wordtide.sources.records import kafka_options
+    opts = kafka_options("b1:9092,b2:9092", " chat-in-0 , chat-in-1,,", maxOffsetsPerTrigger="1000")
+    assert opts == {"kafka.bootstrap.servers": "b1:9092,b2:9092", "subscribe": "chat-in-0,chat-in-1",
+                    "maxOffsetsPerTrigger": "1000"}
+    assert kafka_options("b", ["t"], "earliest")["startingOffsets"] == "earliest"

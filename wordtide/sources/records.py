@@ -61,23 +61,25 @@ def subscribed_records(spark: SparkSession, archive: str,
     return first_landings(subscribe(read_archive(spark, archive), topics))
 
 
-def kafka_records(spark: SparkSession, brokers: str, topics: str | Iterable[str],
-                  starting_offsets: str | None = None, **options: str) -> DataFrame:
-    """The live topics as a stream of log records (Spark's Kafka source).
+def kafka_options(brokers: str, topics: str | Iterable[str], starting_offsets: str | None = None,
+                  **options: str) -> dict[str, str]:
+    """Options of Spark's Kafka source for a subscription to ``topics``.
 
-    Extra ``options`` pass straight to the source (rate limits, security,
-    ``failOnDataLoss``...). Without ``starting_offsets`` the stream starts at
-    the latest offsets, like the original job.
+    Topics are trimmed and empty items dropped. Without ``starting_offsets`` the
+    source starts at the latest offsets, like the original job; extra
+    ``options`` (rate limits, security, ``failOnDataLoss``...) pass straight through.
     """
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", brokers)
-        .option("subscribe", ",".join(parse_topics(topics)))
-    )
+    opts = {"kafka.bootstrap.servers": brokers, "subscribe": ",".join(parse_topics(topics))}
     if starting_offsets:
-        reader = reader.option("startingOffsets", starting_offsets)
-    for k, v in options.items():
-        reader = reader.option(k, v)
+        opts["startingOffsets"] = starting_offsets
+    opts.update(options)
+    return opts
+
+
+def kafka_records(spark: SparkSession, brokers: str, topics: str | Iterable[str],
+                  starting_offsets: str | None = None, **options: str) -> DataFrame:
+    """The live topics as a stream of log records (Spark's Kafka source, connector jar required)."""
+    reader = spark.readStream.format("kafka").options(**kafka_options(brokers, topics, starting_offsets, **options))
     return reader.load().select(*[F.col(f.name) for f in LOG_RECORD])
 
 
