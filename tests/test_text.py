@@ -85,3 +85,20 @@ def test_name_uuid_is_rfc4122_version5(spark):
     got = [r.id for r in df.select(name_uuid(F.col("n")).alias("id")).collect()]
     ns = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")
     assert got == [str(uuid.uuid5(ns, n)) for n in names]
+
+
+# Random payload bytes, made up for the test: ASCII letters, spaces, tabs, line ends,
+# NUL, and bytes that start, continue or break UTF-8 sequences.
+payload_bytes = st.lists(
+    st.sampled_from([b"a", b"B", b" ", b"\t", b"\n", b"\r", b"\x00", b"\xc3\xa9", b"\xe2\x82", b"\xff",
+                     b"\xed\xa0\x80", b"\xf0\x9f\x98\x80", b"\x80"]),
+    max_size=10,
+).map(b"".join)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(payload_bytes, min_size=1, max_size=20))
+def test_decode_then_split_matches_python(spark, payloads):
+    df = spark.createDataFrame([(p,) for p in payloads], "v binary")
+    got = [r.w for r in df.select(split_words(decode_text("v")).alias("w")).collect()]
+    assert got == [java_split(p.decode("utf-8", errors="replace")) for p in payloads]
