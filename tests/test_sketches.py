@@ -66,3 +66,24 @@ def test_summary_function_runs_without_the_package(tmp_path):
                          env={"PATH": "/usr/bin:/bin"})
     assert res.returncode == 0, res.stderr
     assert res.stdout.strip() == "[('a', 2)]"
+
+
+def test_distinct_per_minute_within_five_percent(spark):
+    import datetime as dt
+
+    from wordtide.operators.sketches import distinct_words_per_minute
+
+    rnd = random.Random(11)
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows, exact = [], {}
+    # Made-up words: minute m draws from a vocabulary of size 3**m (1 to 6561 words).
+    for m in range(9):
+        vocab = [f"m{m}w{i}" for i in range(3 ** m)] + ["", "The", "the"]
+        words = [rnd.choice(vocab) for _ in range(4 * len(vocab))]
+        exact[m] = len(set(words))
+        rows += [(w, base + dt.timedelta(minutes=m, seconds=rnd.randrange(60))) for w in words]
+    df = spark.createDataFrame(rows, "word string, timestamp timestamp").repartition(4)
+    got = {int((r.minute.replace(tzinfo=dt.timezone.utc) - base).total_seconds() // 60): r.est_distinct
+           for r in distinct_words_per_minute(df).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[m] - n) <= 0.05 * n for m, n in exact.items()), (got, exact)
