@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.jobs import table
-from wordtide.llm import decontaminate, ngram_join, packing, toxicity
+from wordtide.llm import decontaminate, html_text, language_model, ngram_join, packing, sharding, toxicity, url_filter
 
 FOLDS = 5
 
@@ -45,3 +45,45 @@ def packed_sequences(spark: SparkSession, tables: str, tokenizer: str | None = N
     """All documents packed with related ones; the tokenizer defaults to the word-level one in TOKENIZER_DIR."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(table(spark, tables, "documents"), path)
+
+
+def balanced_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes."""
+    placed = sharding.assign_shards(table(spark, tables, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+# Host, path and verdict of the rules that every crawl applies.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page's URL judged by the rules and, without one, by those of its aliases."""
+    pages = table(spark, tables, "pages")
+    rules = spark.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(h).alias("host"), F.lit(p).alias("path"), F.lit(v).alias("verdict")) for h, p, v in URL_RULES])))
+    return (url_filter.judge_urls(pages.select("page_id", "url"), rules, url_filter.page_links(pages))
+            .select("page_id", "host", "path", "rule", "verdict"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, tables, "pages")
+    return (pages.select("page_id", "url", html_text.extract_main_text(F.col("html")).alias("text"))
+            .withColumn("n_chars", F.char_length("text").cast("long")))
+
+
+def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's log-probability by a model that learned from all documents but those of fold 1."""
+    docs = table(spark, tables, "documents").select("doc_id", "text")
+    model = language_model.fit(docs.where(fold("doc_id") != 1))
+    return language_model.score(docs, model).select(
+        "doc_id", (fold("doc_id") == 1).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.vocabulary.total).cast("long").alias("train_tokens"), "base_score", "score")

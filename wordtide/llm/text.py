@@ -63,6 +63,14 @@ def utf8(text: str) -> bytes:
     return text.encode("utf-8", "replace")
 
 
+def run_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """Polynomial hashes of all runs of ``width`` bytes; the same bytes hash alike at any place."""
+    powers, inverses = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + _ONE) * powers[:len(data)], out=sums[1:])
+    return (sums[width:] - sums[:len(sums) - width]) * inverses[:len(sums) - width]
+
+
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and each text's first index into them (one more at the end)."""
     parts = [utf8(t.lower()) for t in texts]
