@@ -45,7 +45,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def batches(texts: Sequence[str | None], max_chars: int = 1 << 20) -> Iterator[tuple[int, list[str]]]:
+def batches(texts: Sequence[str | None], max_chars: int = 1 << 19) -> Iterator[tuple[int, list[str]]]:
     """Consecutive texts (null: empty) in groups of about ``max_chars``; one longer text is its own group."""
     group, start, size = [], 0, 0
     for i, t in enumerate(texts):
