@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm.text import batches
-from wordtide.llm.tokens import WordTokenizer
+from wordtide.llm.tokens import word_tokenizer
 
 # The usual BM25 constants, and how many of a seed's rarest tokens are looked up.
 K1, B = 1.2, 0.75
 QUERY_TOKENS = 32
-SHARD_TOKENS, SHARD_DOCS = 4_000_000, 1 << 16
+SHARD_TOKENS, SHARD_DOCS = 2_000_000, 1 << 16
 
 PIECE = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
@@ -140,7 +140,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2, w
     columns = ["id", *(c.split()[0] for c in PIECE.split(", ")), *(["ids"] if with_ids else [])]
 
     def write(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, writer = WordTokenizer(tokenizer), _Writer(window, with_ids)
+        encoder, writer = word_tokenizer(tokenizer), _Writer(window, with_ids)
         names: list = []
         shard: list[np.ndarray] = []
         size = 0

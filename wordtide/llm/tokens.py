@@ -6,6 +6,8 @@ ids of the words it has met and asks the tokenizer only for new ones.
 
 from __future__ import annotations
 
+import os
+from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
@@ -15,6 +17,14 @@ from wordtide.llm.text import utf8
 
 # Stands between new words when they are encoded together; a control character is a token of its own.
 _MARK = "\x01"
+# Characters that form a run of their own after a word's letters.
+PUNCTUATION = ".,;:!?|%$&*#"
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The process's tokenizer of a file; it keeps the words it has met from one task to the next."""
+    return WordTokenizer(path)
 
 
 class WordTokenizer:
@@ -24,10 +34,13 @@ class WordTokenizer:
     words are kept between calls.
     """
 
-    def __init__(self, path: str, remember: int = 1_000_000):
+    def __init__(self, path: str, remember: int = 600_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a process per core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.mark = self._encode(_MARK)[0]
+        self.ends_run = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_run[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
         self.remember = remember
         self._forget()
 
@@ -38,20 +51,36 @@ class WordTokenizer:
     def _encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, words: list[bytes]) -> None:
-        plain = [w for w in words if b"\x01" not in w]
-        lines = [f" {_MARK} ".join(w.decode() for w in plain[i:i + 64]) + f" {_MARK}" for i in range(0, len(plain), 64)]
+    def _batch(self, lines: list[str]) -> np.ndarray:
         found = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
-        together = np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
-        marks = np.flatnonzero(together == self.mark)
-        lengths = np.diff(marks, prepend=-1) - 1
-        odd = [w for w in words if b"\x01" in w]
-        odd_ids = [self._encode(w.decode()) for w in odd]
-        self.ids = np.concatenate([self.ids, together[together != self.mark], *(np.array(i, np.uint32) for i in odd_ids)])
-        sizes = np.concatenate([lengths, [len(i) for i in odd_ids]]).astype(np.int64)
+        return np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
+
+    def _plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids and sizes of words of letters with punctuation after them; None if they don't split as such words do."""
+        runs = np.fromiter((1 if w.isalpha() else 2 for w in words), np.int64, len(words))
+        ids = self._batch([" ".join(words[i:i + 64]) for i in range(0, len(words), 64)])
+        ends = np.flatnonzero(self.ends_run[ids]) + 1
+        return (ids, np.diff(ends[np.cumsum(runs) - 1], prepend=0)) if len(ends) == runs.sum() else None
+
+    def _marked(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and sizes of any words without the mark, by a mark after each."""
+        ids = self._batch([f" {_MARK} ".join(words[i:i + 64]) + f" {_MARK}" for i in range(0, len(words), 64)])
+        marks = np.flatnonzero(ids == self.mark)
+        return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+
+    def _learn(self, words: list[bytes]) -> None:
+        plain, other, odd = [], [], []
+        for w in words:
+            (plain if w.decode().rstrip(PUNCTUATION).isalpha() else odd if b"\x01" in w else other).append(w)
+        found = self._plain([w.decode() for w in plain]) if plain else None
+        if found is None:
+            plain, other = [], plain + other
+        groups = [found] * bool(plain) + ([self._marked([w.decode() for w in other])] if other else [])
+        groups += [(ids := np.array(self._encode(w.decode()), np.uint32), np.array([len(ids)])) for w in odd]
         start = len(self.known)
-        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(sizes)])
-        self.known.update(zip(plain + odd, range(start, start + len(words)), strict=True))
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in groups)])
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(np.concatenate([n for _, n in groups]))])
+        self.known.update(zip(plain + other + odd, range(start, start + len(words)), strict=True))
 
     def encode(self, texts: list[str], end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, ``end`` after each text, and each text's first index (one more at the end)."""
