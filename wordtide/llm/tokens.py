@@ -11,7 +11,7 @@ from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from wordtide.llm.text import utf8
 
@@ -19,6 +19,8 @@ from wordtide.llm.text import utf8
 _MARK = "\x01"
 # Characters that form a run of their own after a word's letters.
 PUNCTUATION = ".,;:!?|%$&*#"
+# Latin letters come before this one; they have one normal form and one lower case each.
+AFTER_LATIN = "\u0250"
 
 
 @lru_cache(maxsize=1)
@@ -34,58 +36,78 @@ class WordTokenizer:
     words are kept between calls.
     """
 
-    def __init__(self, path: str, remember: int = 600_000):
+    def __init__(self, path: str, remember: int = 1_200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a process per core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.bare = Tokenizer(self.tokenizer.model)
+        self.bare.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.mark = self._encode(_MARK)[0]
         self.ends_run = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_run[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
         self.remember = remember
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
+        self.uses = np.zeros(0, np.int64)
         self.ids, self.first = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _spell(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words one after another, and each word's first index (one more at the end)."""
+        sizes = self.first[words + 1] - self.first[words]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        return self.ids[np.repeat(self.first[words] - ends[:-1], sizes) + np.arange(ends[-1])], ends
+
+    def _forget_rare(self) -> None:
+        """Keep the words met more than twice since the last time, at most half of all."""
+        names = list(self.known)
+        often = np.flatnonzero(self.uses > 2)
+        often = often[np.argsort(-self.uses[often], kind="stable")[:self.remember // 2]]
+        self.ids, self.first = self._spell(often)
+        self.known = {names[i]: k for k, i in enumerate(often.tolist())}
+        self.uses = np.zeros(len(often), np.int64)
+
     def _encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _batch(self, lines: list[str]) -> np.ndarray:
-        found = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
-        return np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
+    @staticmethod
+    def _ids(tokenizer: Tokenizer, lines: list[str]) -> np.ndarray:
+        return np.fromiter(chain.from_iterable(e.ids for e in tokenizer.encode_batch_fast(lines, add_special_tokens=False)), np.uint32)
 
-    def _plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
-        """Ids and sizes of words of letters with punctuation after them; None if they don't split as such words do."""
-        runs = np.fromiter((1 if w.isalpha() else 2 for w in words), np.int64, len(words))
-        ids = self._batch([" ".join(words[i:i + 64]) for i in range(0, len(words), 64)])
-        ends = np.flatnonzero(self.ends_run[ids]) + 1
-        return (ids, np.diff(ends[np.cumsum(runs) - 1], prepend=0)) if len(ends) == runs.sum() else None
+    def _plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and sizes of lower-case words that spaces cut into the vocabulary's runs."""
+        runs = np.fromiter((1 + (" " in w) for w in words), np.int64, len(words))
+        ids = self._ids(self.bare, [" ".join(words[i:i + 64]) for i in range(0, len(words), 64)])
+        return ids, np.diff(np.flatnonzero(self.ends_run[ids])[np.cumsum(runs) - 1] + 1, prepend=0)
 
     def _marked(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids and sizes of any words without the mark, by a mark after each."""
-        ids = self._batch([f" {_MARK} ".join(words[i:i + 64]) + f" {_MARK}" for i in range(0, len(words), 64)])
+        ids = self._ids(self.tokenizer, [f" {_MARK} ".join(words[i:i + 64]) + f" {_MARK}" for i in range(0, len(words), 64)])
         marks = np.flatnonzero(ids == self.mark)
         return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
 
     def _learn(self, words: list[bytes]) -> None:
-        plain, other, odd = [], [], []
+        plain: dict[bytes, str] = {}
+        other: dict[bytes, str] = {}
+        odd: dict[bytes, str] = {}
         for w in words:
-            (plain if w.decode().rstrip(PUNCTUATION).isalpha() else odd if b"\x01" in w else other).append(w)
-        found = self._plain([w.decode() for w in plain]) if plain else None
-        if found is None:
-            plain, other = [], plain + other
-        groups = [found] * bool(plain) + ([self._marked([w.decode() for w in other])] if other else [])
-        groups += [(ids := np.array(self._encode(w.decode()), np.uint32), np.array([len(ids)])) for w in odd]
+            text = w.decode()
+            low = text.lower()
+            letters = low.rstrip(PUNCTUATION)
+            if letters.isalpha() and max(letters) < AFTER_LATIN:
+                plain[w] = letters if len(letters) == len(low) else f"{letters} {low[len(letters):]}"
+            else:
+                (odd if _MARK in text else other)[w] = text
+        groups = [learn(list(group.values())) for learn, group in ((self._plain, plain), (self._marked, other)) if group]
+        groups += [(ids := np.array(self._encode(text), np.uint32), np.array([len(ids)])) for text in odd.values()]
         start = len(self.known)
         self.ids = np.concatenate([self.ids, *(ids for ids, _ in groups)])
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(np.concatenate([n for _, n in groups]))])
-        self.known.update(zip(plain + other + odd, range(start, start + len(words)), strict=True))
+        self.known.update(zip(chain(plain, other, odd), range(start, start + len(words)), strict=True))
 
     def encode(self, texts: list[str], end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, ``end`` after each text, and each text's first index (one more at the end)."""
         if len(self.known) > self.remember:
-            self._forget()
+            self._forget_rare()
         parts = [utf8(t).split() for t in texts]
         words = list(chain.from_iterable(parts))
         at = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
@@ -93,10 +115,9 @@ class WordTokenizer:
         if new:
             self._learn(list(dict.fromkeys(words[i] for i in new)))
             at[new] = [self.known[words[i]] for i in new]
-        sizes = self.first[at + 1] - self.first[at]
+        self.uses = np.bincount(at, minlength=len(self.known)) + np.pad(self.uses, (0, len(self.known) - len(self.uses)))
+        flat, ends = self._spell(at)
         word_ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
-        ends = np.concatenate(([0], np.cumsum(sizes)))
-        flat = self.ids[np.repeat(self.first[at] - ends[:-1], sizes) + np.arange(ends[-1])]
         offsets = ends[word_ends]
         return (np.insert(flat, offsets, end).astype(np.uint32),
                 np.concatenate(([0], offsets + np.arange(1, len(parts) + 1))))

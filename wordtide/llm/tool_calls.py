@@ -25,15 +25,16 @@ def _depths(calls: DataFrame) -> DataFrame:
     """``call_id``, ``depth``: references behind each call; null in and behind a circle. Each round doubles the reach."""
     listed = calls.groupBy("call_id").agg(F.min("after").alias("after"))
     known = listed.select(F.col("call_id").alias("id"))
-    state = (listed.join(known, F.col("after") == F.col("id"), "left")
-             .select("call_id", F.col("id").alias("next"), F.when(F.col("id").isNull(), 0).otherwise(1).cast("long").alias("depth"))
+    needing = listed.where("after IS NOT NULL").join(known, F.col("after") == F.col("id"), "left")
+    state = (needing.select("call_id", F.col("id").alias("next"), F.col("id").isNotNull().cast("long").alias("depth"))
+             .unionByName(listed.where("after IS NULL").select("call_id", F.col("after").alias("next"), F.lit(0).cast("long").alias("depth")))
              .checkpoint())
     total, reach = state.count(), 1
     while reach <= 2 * total and not state.where("next IS NOT NULL").isEmpty():
         ahead = state.select(F.col("call_id").alias("next"), F.col("next").alias("after_next"), F.col("depth").alias("more"))
-        state = (state.join(ahead, "next", "left")
-                 .select("call_id", F.col("after_next").alias("next"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
-                 .checkpoint())
+        moved = (state.where("next IS NOT NULL").join(ahead, "next")
+                 .select("call_id", F.col("after_next").alias("next"), (F.col("depth") + F.col("more")).alias("depth")))
+        state = state.where("next IS NULL").unionByName(moved).checkpoint()
         reach *= 2
     return state.select("call_id", F.when(F.col("next").isNull(), F.col("depth")).alias("depth"))
 
