@@ -222,8 +222,9 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_co
     text is only its end.
     """
     words = model.vocabulary
-    space = float(np.log10(words.total + 0.5 * (words.distinct + 1)))
-    seen = float(np.log10(1 - 0.5 / (words.total + 0.5 * (words.distinct + 1))))
+    total = words.total + 0.5 * (words.distinct + 1)
+    space = float(np.log10(total))
+    seen = float(np.log10(1 - 0.5 / total)) if words.total else 0.0
     shared = docs.sparkSession.sparkContext.broadcast((words, model.network))
 
     def parts_of(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

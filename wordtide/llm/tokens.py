@@ -36,7 +36,7 @@ class WordTokenizer:
     words are kept between calls.
     """
 
-    def __init__(self, path: str, remember: int = 1_200_000):
+    def __init__(self, path: str, remember: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a process per core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -91,9 +91,12 @@ class WordTokenizer:
         odd: dict[bytes, str] = {}
         for w in words:
             text = w.decode()
+            if text.isalpha() and text.isascii():
+                plain[w] = text
+                continue
             low = text.lower()
             letters = low.rstrip(PUNCTUATION)
-            if letters.isalpha() and max(letters) < AFTER_LATIN:
+            if letters.isalpha() and (letters.isascii() or max(letters) < AFTER_LATIN):
                 plain[w] = letters if len(letters) == len(low) else f"{letters} {low[len(letters):]}"
             else:
                 (odd if _MARK in text else other)[w] = text
@@ -108,7 +111,7 @@ class WordTokenizer:
         """All ids in order, ``end`` after each text, and each text's first index (one more at the end)."""
         if len(self.known) > self.remember:
             self._forget_rare()
-        parts = [utf8(t).split() for t in texts]
+        parts = [utf8(t).lower().split() for t in texts]  # as the vocabulary does, but cheaper here
         words = list(chain.from_iterable(parts))
         at = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
         new = np.flatnonzero(at < 0).tolist()
