@@ -15,7 +15,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,9 @@ from wordtide.llm.tokens import word_tokenizer
 # The usual BM25 constants, and how many of a seed's rarest tokens are looked up.
 K1, B = 1.2, 0.75
 QUERY_TOKENS = 32
-SHARD_TOKENS, SHARD_DOCS = 2_000_000, 1 << 16
+SHARD_TOKENS, SHARD_DOCS = 1_000_000, 1 << 16
+# Texts taken from Arrow at once, so that few of them exist as Python strings.
+ROWS = 256
 
 PIECE = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
@@ -137,39 +139,46 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2, w
     before it in its sequence. A null or empty text is only its end id; equal
     rows are packed as often as they occur.
     """
-    columns = ["id", *(c.split()[0] for c in PIECE.split(", ")), *(["ids"] if with_ids else [])]
-
-    def write(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, writer = word_tokenizer(tokenizer), _Writer(window, with_ids)
         names: list = []
         shard: list[np.ndarray] = []
-        size = 0
+        size, schema = 0, None
+
+        def batch(rows: list[tuple]) -> pa.RecordBatch:
+            columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+            return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema)
 
-        def drain() -> pd.DataFrame:
+        def drain() -> pa.RecordBatch:
             rows: list[tuple] = []
             for i in Bm25Shard(shard).order(writer.filled, window):
                 writer.add(names[i], shard[i], rows)
-            return pd.DataFrame(rows, columns=columns)
-
-        for frame in parts:
-            ids = frame["id"].astype(object).where(frame["id"].notna(), None).tolist()
-            for start, texts in batches(frame["text"].tolist()):
-                flat, first = encoder.encode(texts, end_id)
-                for k in range(len(texts)):
-                    names.append(ids[start + k])
-                    shard.append(flat[first[k]:first[k + 1]])
-                    size += len(shard[-1])
-                    if size >= SHARD_TOKENS or len(shard) == SHARD_DOCS:
-                        yield drain()
-                        names, shard, size = [], [], 0
+            return batch(rows)
+
+        for part in parts:
+            schema = pa.schema([("id", part.schema.field("id").type), *((c.split()[0], pa.int64()) for c in PIECE.split(", ")),
+                                *([("ids", pa.list_(pa.int32()))] if with_ids else [])])
+            for at in range(0, part.num_rows, ROWS):
+                some = part.slice(at, ROWS)
+                ids = some.column("id").to_pylist()
+                for start, texts in batches(some.column("text").to_pylist()):
+                    flat, first = encoder.encode(texts, end_id)
+                    for k in range(len(texts)):
+                        names.append(ids[start + k])
+                        shard.append(flat[first[k]:first[k + 1]])
+                        size += len(shard[-1])
+                        if size >= SHARD_TOKENS or len(shard) == SHARD_DOCS:
+                            yield drain()
+                            names, shard, size = [], [], 0
         if shard:
             yield drain()
-        rows: list[tuple] = []
-        writer.end(rows)
-        yield pd.DataFrame(rows, columns=columns)
+        if schema is not None:
+            rows: list[tuple] = []
+            writer.end(rows)
+            yield batch(rows)
 
     kind = docs.schema[id_col].dataType.simpleString()
     order = F.xxhash64(F.col(id_col), F.col(text_col))
     dealt = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), order.alias("order"))
              .repartition("order").sortWithinPartitions("order", "id").select("id", "text"))
-    return dealt.mapInPandas(write, f"id {kind}, {PIECE}" + ", ids array<int>" * with_ids).withColumnRenamed("id", id_col)
+    return dealt.mapInArrow(write, f"id {kind}, {PIECE}" + ", ids array<int>" * with_ids).withColumnRenamed("id", id_col)
