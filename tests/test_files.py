@@ -18,6 +18,7 @@ def test_line_rules(spark):
         (5, "p5", "t", None, T),                # unreadable: no lines
         (6, "p6", "t", "x\r\r\n", T),           # only the CR before LF goes
         (7, "p7", "t", "\n", T),                # one blank line
+        (8, "p8", "t", "a\nlast\r", T),         # a CR without LF stays
     ]
     df = spark.createDataFrame(files, PRODUCER_FILE)
     got = sorted((r.file_id, r.line_no, r.value) for r in file_lines(df).collect())
@@ -27,6 +28,7 @@ def test_line_rules(spark):
         (3, 1, "﻿head"), (3, 2, ""), (3, 3, "  "),
         (6, 1, "x\r"),
         (7, 1, ""),
+        (8, 1, "a"), (8, 2, "last\r"),
     ]
 
 

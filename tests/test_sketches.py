@@ -37,6 +37,12 @@ def test_top_words_exact_when_counters_suffice(spark):
     assert got == [("", 2), ("x", 5), ("y", 3)]
 
 
+def test_many_rare_words_still_fill_the_list(spark):
+    df = spark.range(40_000).selectExpr("concat('w', id) AS word").repartition(4)
+    assert top_words(df, k=100).count() == 100
+    assert top_words(df, k=3000).count() == 3000
+
+
 def test_top_words_on_archive(spark, sf001):
     from wordtide import jobs
     from wordtide.operators.words import words_of
@@ -65,7 +71,16 @@ def test_summary_function_runs_without_the_package(tmp_path):
     res = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, capture_output=True, text=True,
                          env={"PATH": "/usr/bin:/bin"})
     assert res.returncode == 0, res.stderr
-    assert res.stdout.strip() == "[('a', 2)]"
+    assert res.stdout.strip() in ("[('a', 2), ('b', 0)]", "[('a', 2), ('c', 0)]")
+
+
+def test_distinct_in_many_small_minutes(spark):
+    from wordtide.operators.sketches import distinct_words_per_minute
+
+    df = spark.range(2000).selectExpr("id % 18 + 2 AS n", "timestamp_seconds(id * 60) AS timestamp", "id").selectExpr(
+        "timestamp", "n", "explode(transform(sequence(1, n), i -> concat(id, '-', i))) AS word")
+    exact = df.groupBy("timestamp").agg({"n": "max"}).toDF("minute", "n")
+    assert distinct_words_per_minute(df).join(exact, "minute").where("est_distinct != n").isEmpty()
 
 
 def test_distinct_per_minute_within_five_percent(spark):

@@ -2,11 +2,13 @@
 
 import tempfile
 from collections import Counter
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from tests import inputs
+from tests import derby, inputs
 from wordtide.schemas import ARCHIVED_RECORD
+from wordtide.sinks import jdbc
 from wordtide.sources.records import archive_stream
 from wordtide.streaming import job
 
@@ -60,18 +62,10 @@ def test_emission_ids_are_version4_and_repeatable(spark):
 
 def test_table_sink_restart_adds_no_repeats(spark):
     """A batch replayed after a stop finds its rows already in the table and adds nothing."""
-    import uuid
-
-    from wordtide.sinks import jdbc
-
-    derby = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    url = f"jdbc:derby:memory:s{uuid.uuid4().hex[:8]};create=true"
-    jdbc.execute(spark, url, (
-        "CREATE TABLE message (id CHAR(36) PRIMARY KEY, word VARCHAR(90) NOT NULL, "
-        "word_count INTEGER NOT NULL, created_at TIMESTAMP NOT NULL DEFAULT CURRENT_TIMESTAMP)"), derby)
+    url = derby.with_sink_table(spark)
     scratch = tempfile.mkdtemp(prefix="stream-")
     inbox, ckpt = f"{scratch}/inbox", f"{scratch}/ckpt"
-    writer = job.BatchWriter(stream="test", quarantine=f"{scratch}/q", sink=job.SinkTable(url, "message", derby))
+    writer = job.BatchWriter(stream="test", quarantine=f"{scratch}/q", sink=job.SinkTable(url, "message", derby.DRIVER, derby.PROBE, derby.ID_TYPE))
     df = inputs.archive_df(spark, inputs.slice_rows())
     empty = spark.createDataFrame([], ARCHIVED_RECORD)
     for part in (range(0, 2), range(2, len(inputs.SLICES))):
@@ -84,8 +78,8 @@ def test_table_sink_restart_adds_no_repeats(spark):
     # Replaying the first batch's rows by hand, as a retried batch would, changes nothing.
     first = spark.createDataFrame([("a", inputs.at(10), 2), ("b", inputs.at(10), 1)],
                                   "word string, timestamp timestamp, word_count long")
-    writer(first, 0)
-    stored = jdbc.read_table(spark, url, "message", derby).collect()
+    replace(writer, run=str(q.id))(first, 0)
+    stored = jdbc.read_table(spark, url, "message", derby.DRIVER).collect()
     assert sorted((r.word, r.word_count) for r in stored) == _expected(inputs.CHANGELOG)
     assert all(r.created_at is not None for r in stored)
 
@@ -102,28 +96,69 @@ def test_rocksdb_state_store_gives_the_same_emissions(spark):
 
 def test_documented_example_through_the_table_sink(spark):
     """Four lines sent twice, each send sharing one timestamp: 26 stored rows; a rerun adds none."""
-    import uuid
-
-    from wordtide.sinks import jdbc
-
-    derby = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    url = f"jdbc:derby:memory:s{uuid.uuid4().hex[:8]};create=true"
-    jdbc.execute(spark, url, (
-        "CREATE TABLE message (id CHAR(36) PRIMARY KEY, word VARCHAR(90) NOT NULL, "
-        "word_count INTEGER NOT NULL, created_at TIMESTAMP NOT NULL DEFAULT CURRENT_TIMESTAMP)"), derby)
-    # Sample messages made up for the test.
+    url = derby.with_sink_table(spark)
+    # The documented example's messages.
     lines = ["This is a message", "This is a text document", "Follow me", "This will be the last line"]
     rows = [("messages0", 0, send * 4 + i, None, text.encode(), inputs.at(sec), 0, inputs.landing(send))
             for send, sec in enumerate((28, 48)) for i, text in enumerate(lines)]
     scratch = tempfile.mkdtemp(prefix="stream-")
     inbox, ckpt = f"{scratch}/inbox", f"{scratch}/ckpt"
     inputs.archive_df(spark, rows).coalesce(1).write.parquet(inbox)
-    writer = job.BatchWriter(stream="example", quarantine=f"{scratch}/q", sink=job.SinkTable(url, "message", derby))
+    writer = job.BatchWriter(stream="example", quarantine=f"{scratch}/q", sink=job.SinkTable(url, "message", derby.DRIVER, derby.PROBE, derby.ID_TYPE))
     for _ in range(2):
         q = job.start(archive_stream(spark, inbox, "messages0"), writer, ckpt, trigger={"availableNow": True})
         q.awaitTermination()
-        stored = jdbc.read_table(spark, url, "message", derby).collect()
+        stored = jdbc.read_table(spark, url, "message", derby.DRIVER).collect()
         assert len(stored) == 26
     counts = Counter((r.word, r.word_count) for r in stored)
     assert counts[("This", 3)] == 2 and counts[("is", 2)] == 2 and counts[("me", 1)] == 2
     assert len({r.id for r in stored}) == 26
+
+
+def _batch(spark):
+    # Rows made up for the test: one storable, one too long for the sink.
+    return spark.createDataFrame([("a", inputs.at(10), 2), ("x" * 46, inputs.at(10), 1)], "word string, timestamp timestamp, word_count long")
+
+
+def test_streams_and_runs_keep_their_rows_apart(spark, tmp_path):
+    """Alike stream names share neither staging table nor ids, and a new run's rows are new."""
+    url = derby.with_sink_table(spark)
+    sink = job.SinkTable(url, "message", derby.DRIVER, derby.PROBE, derby.ID_TYPE)
+    writers = [job.BatchWriter(stream=s, quarantine=f"{tmp_path}/q", sink=sink, run=r)
+               for s, r in (("a-b", "1"), ("a_b", "1"), ("a-b", "2"))]
+    assert len({w.staging_table(w.run) for w in writers}) == 3
+    for w in writers * 2:
+        w(_batch(spark), 0)
+    assert jdbc.read_table(spark, url, "message", derby.DRIVER).count() == 3
+
+
+def test_replayed_batch_is_quarantined_once(spark, tmp_path):
+    writer = job.BatchWriter(stream="s", quarantine=f"{tmp_path}/q", parquet_sink=f"{tmp_path}/out", run="r")
+    for _ in range(2):
+        writer(_batch(spark), 3)
+    assert [(r.reason, r.batch_id) for r in spark.read.parquet(f"{tmp_path}/q").collect()] == [("word_too_long", 3)]
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 1
+
+
+def test_archive_merge_with_many_partitions_and_numeric_topics(spark, tmp_path):
+    from wordtide.streaming.archive_merge import LandingMerge, read_record_table
+
+    def landing(n, first):
+        return spark.range(n).selectExpr(
+            "'007' AS topic", "cast(id AS int) AS partition", f"{first} AS offset", "cast(null AS binary) AS key",
+            "cast('m' AS binary) AS value", "timestamp_seconds(0) AS timestamp", "0 AS timestampType", f"timestamp_seconds({first}) AS landed_at")
+
+    merge = LandingMerge(f"{tmp_path}/table")
+    for batch in (landing(2000, 1), landing(2000, 1), landing(1000, 2)):
+        merge(batch.select([batch[f.name].cast(f.dataType) for f in ARCHIVED_RECORD]), 0)
+    stored = read_record_table(spark, f"{tmp_path}/table")
+    assert stored.count() == 3000 and {r.topic for r in stored.select("topic").distinct().collect()} == {"007"}
+
+
+def test_group_settings_and_their_defaults(spark):
+    from wordtide.streaming.service import GroupSettings, group_settings
+
+    groups = spark.createDataFrame([("g", "b:1", " a ,,b", None, None, None, None), ("h", "b:2", "c", "earliest", 5, 9, "other")],
+                                   "group_id string, brokers string, topics string, starting_offsets string, "
+                                   "watermark_delay_ms long, max_word_chars int, sink_table string")
+    assert group_settings(groups) == [GroupSettings("g", "b:1", ["a", "b"]), GroupSettings("h", "b:2", ["c"], "earliest", 5, 9, "other")]

@@ -72,7 +72,7 @@ def text_file_to_topic(spark: SparkSession, tables: str, folder: str | None = No
     folder = folder or fresh_dir(spark, "topic-messages")
     msgs = files.file_messages(files.read_producer_files(spark, f"{tables.rstrip('/')}/producer_files.parquet"))
     files.write_topic_folder(msgs, folder)
-    return spark.read.parquet(folder).select("file_id", "line_no", "topic", "value", "timestamp")
+    return spark.read.schema(msgs.schema).parquet(folder).select("file_id", "line_no", "topic", "value", "timestamp")
 
 
 # --- text and counts -----------------------------------------------------------------------------
@@ -131,7 +131,7 @@ def backfill_time_range(spark: SparkSession, tables: str, count_table: str | Non
         count_table = fresh_dir(spark, "count-table")
         counts.write_counts(count_words(spark, tables, topics), count_table)
     counts.replace_range(spark, backfill_counts(spark, tables, start, end, topics), count_table, start, end)
-    stored = counts.read_counts(spark, count_table)
+    stored = counts.read_counts(spark, count_table, counts.hours_between(start, end))
     return stored.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
 
 
@@ -146,17 +146,15 @@ def reject_invalid_rows(spark: SparkSession, tables: str, outputs: str | None =
                         topics=DEFAULT_TOPICS) -> DataFrame:
     """Shaped records with the reason the sink table would reject each (null when accepted).
 
-    Accepted and rejected rows are delivered as two outputs, ``<outputs>/accepted``
-    and ``<outputs>/rejected`` (a new folder under the checkpoint folder by
-    default), ready for the sink write and the quarantine; the result is read
-    back from both.
+    Accepted and rejected rows are delivered by one run as two outputs,
+    ``<outputs>/accepted=true`` and ``<outputs>/accepted=false`` (a new folder
+    under the checkpoint folder by default), ready for the sink write and the
+    quarantine; the result is read back from both.
     """
     outputs = outputs or fresh_dir(spark, "shaped-records")
-    accepted, rejected = recs.split_accepted(to_records(spark, tables, topics))
-    accepted.write.parquet(f"{outputs}/accepted")
-    rejected.write.parquet(f"{outputs}/rejected")
-    back = spark.read.parquet(f"{outputs}/accepted").withColumn("reason", F.lit(None).cast("string"))
-    return back.unionByName(spark.read.parquet(f"{outputs}/rejected")).select("word", "word_count", "reason")
+    judged = recs.with_reject_reason(to_records(spark, tables, topics))
+    judged.withColumn("accepted", F.col("reason").isNull()).write.partitionBy("accepted").parquet(outputs)
+    return spark.read.schema(judged.schema).parquet(outputs).select("word", "word_count", "reason")
 
 
 # --- sketches ------------------------------------------------------------------------------------

@@ -94,18 +94,18 @@ SELECT word, count(*) AS emissions, max(word_count) AS max_count, CAST(sum(word_
 FROM word_count_log GROUP BY word
 """
 
-_FILE_LINES = """
+_FILE_LINES = r"""
 WITH f AS (
   SELECT file_id, topic, uploaded_at,
-         CASE WHEN suffix(body, chr(10)) THEN body[1:length(body) - 1] ELSE body END AS cut
+         regexp_replace(body, '\r?\n\z', '') AS cut
   FROM producer_files WHERE body IS NOT NULL AND body <> ''
 ), l AS (
-  SELECT file_id, topic, uploaded_at, unnest(string_split(cut, chr(10))) AS line,
-         generate_subscripts(string_split(cut, chr(10)), 1) AS line_no
+  SELECT file_id, topic, uploaded_at, unnest(string_split_regex(cut, '\r?\n')) AS line,
+         generate_subscripts(string_split_regex(cut, '\r?\n'), 1) AS line_no
   FROM f
 ), lines AS (
   SELECT file_id, CAST(line_no AS INTEGER) AS line_no, topic,
-         CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END AS value,
+         line AS value,
          uploaded_at AS "timestamp"
   FROM l
 )

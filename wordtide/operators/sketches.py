@@ -9,22 +9,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# Log2 of the distinct-count sketch's buckets; with 14 one standard error is about 0.8%.
+DISTINCT_BUCKETS = 14
 
 
-def distinct_words_per_minute(words: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_words_per_minute(words: DataFrame, buckets: int = DISTINCT_BUCKETS) -> DataFrame:
     """Estimated distinct words per UTC minute of word time (whatever the session time zone).
 
-    Each task keeps one fixed-size HyperLogLog++ sketch per minute and the
+    Each task keeps one HyperLogLog sketch of bounded size per minute and the
     sketches are merged after the shuffle, so a hot word or minute costs no
-    more memory than a quiet one. With rsd 0.01 an error of 5% is five
-    standard deviations away.
+    more memory than a quiet one. A minute with few words is counted exactly,
+    as the sketch then lists their 64-bit hashes.
     """
     return (
         words.select(F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 60) * 60).alias("minute"), "word")
         .groupBy("minute")
-        .agg(F.approx_count_distinct("word", rsd).alias("est_distinct"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("word"), buckets)).alias("est_distinct"))
     )
 
 
@@ -41,7 +41,7 @@ def _summaries(counters: int):
     """
 
     def compress(counts: pa.Table) -> pa.Table:
-        """Misra-Gries step: subtract the (counters+1)-th largest count from all, keep the positive."""
+        """Misra-Gries step: subtract the (counters+1)-th largest count from all, keep the first ``counters``."""
         if counts.num_rows <= counters:
             return counts
         idx = pc.select_k_unstable(counts, k=counters + 1, sort_keys=[("n", "descending")])
@@ -49,7 +49,7 @@ def _summaries(counters: int):
         cut = top.column("n")[counters].as_py()
         kept = top.slice(0, counters)
         n = pc.subtract(kept.column("n"), cut)
-        return pa.table({"word": kept.column("word"), "n": n}).filter(pc.greater(n, 0))
+        return pa.table({"word": kept.column("word"), "n": n})
 
     def merge(a: pa.Table, b: pa.Table) -> pa.Table:
         summed = pa.concat_tables([a, b]).group_by("word").aggregate([("n", "sum")])
@@ -76,8 +76,9 @@ def top_words(words: DataFrame, k: int = 100, counters: int = COUNTERS) -> DataF
     summed per word, and the top-k step keeps k rows per task. With the
     default 2000 counters every estimate is within 0.0005 N below the true
     count, so every word whose count beats the k-th largest by more than
-    0.001 N is listed.
+    0.001 N is listed. Counters that fall to zero keep their word, so there are
+    k rows whenever there are k distinct words.
     """
-    summaries = words.select("word").mapInArrow(_summaries(counters), "word string, n long")
+    summaries = words.select("word").mapInArrow(_summaries(max(counters, k)), "word string, n long")
     est = summaries.groupBy("word").agg(F.sum("n").alias("est_count"))
     return est.orderBy(F.col("est_count").desc(), F.col("word")).limit(k)

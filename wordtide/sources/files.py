@@ -28,18 +28,17 @@ def file_lines(files: DataFrame) -> DataFrame:
     task, so a file's size bounds the work of one row, not of one partition.
     """
     body = F.col("body")
-    # Drop the single final line feed (it ends the last line), then split.
-    cut = F.when(body.endswith("\n"), F.expr("substring(body, 1, char_length(body) - 1)")).otherwise(body)
-    lines = F.split(cut, "\n")
+    # Drop the single final line end (it ends the last line), then split.
+    lines = F.split(F.regexp_replace(body, "\r?\n\\z", ""), "\r?\n")
     return (
         files.where(body.isNotNull() & (body != ""))
         .select("file_id", "topic", F.col("uploaded_at").alias("timestamp"),
-                F.posexplode(lines).alias("pos", "line"))
+                F.posexplode(lines).alias("pos", "value"))
         .select(
             "file_id",
             (F.col("pos") + 1).cast("int").alias("line_no"),
             "topic",
-            F.regexp_replace("line", "\r\\z", "").alias("value"),
+            "value",
             "timestamp",
         )
     )

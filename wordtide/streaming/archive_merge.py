@@ -7,21 +7,22 @@ The table only grows; the checkpoint makes a restart resume after the last
 applied landing, and a replayed batch finds its rows already stored and adds
 nothing.
 
-The lookup of stored identities filters by literal offset ranges per topic
-partition of the batch, so it reads only the batch's topic folders and, by
-Parquet statistics, only row groups whose offsets overlap the batch's; as
-offsets rise with appends, old files are skipped.
+The lookup of stored identities reads only the batch's topic folders and, by
+Parquet statistics, only row groups whose offsets overlap the batch's, and then
+keeps what lies within the batch's offsets in its own topic partition.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.schemas import ARCHIVED_RECORD, RECORD_KEY
+from wordtide.sizing import bounded_broadcast
 
 COLUMNS = [f.name for f in ARCHIVED_RECORD]
 
@@ -37,21 +38,18 @@ class LandingMerge:
         try:
             if first.isEmpty():
                 return
-            # One row per topic partition of the batch: small, and read on the driver to
-            # become literal filters that Parquet statistics and topic folders can prune by.
-            bounds = first.groupBy("topic", "partition").agg(
-                F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
-            near = F.lit(False)
-            for b in bounds:
-                near = near | ((F.col("topic") == b.topic) & (F.col("partition") == b.partition)
-                               & F.col("offset").between(b.lo, b.hi))
+            bounds = first.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+            reach = bounds.agg(F.collect_set("topic").alias("topics"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
             try:
-                stored = spark.read.parquet(self.table_dir).where(near).select(*RECORD_KEY)
-                new = first.join(stored, RECORD_KEY, "left_anti")
-            except Exception as e:  # first landing: no table yet
-                if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
+                stored = read_record_table(spark, self.table_dir)
+            except AnalysisException as e:  # first landing: no table yet
+                if e.getCondition() != "PATH_NOT_FOUND":
                     raise
                 new = first
+            else:
+                near = stored.where(F.col("topic").isin(reach.topics) & F.col("offset").between(reach.lo, reach.hi))
+                near = near.join(bounded_broadcast(bounds), ["topic", "partition"]).where(F.col("offset").between(F.col("lo"), F.col("hi")))
+                new = first.join(near.select(*RECORD_KEY), RECORD_KEY, "left_anti")
             new.select(*COLUMNS).write.mode("append").partitionBy("topic").parquet(self.table_dir)
         finally:
             first.unpersist()
@@ -67,4 +65,5 @@ def start_archive_merge(landings: DataFrame, table_dir: str, checkpoint: str,
 
 
 def read_record_table(spark, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select(*COLUMNS)
+    """The record table; the schema is given, as topic folders named like numbers would be read as numbers."""
+    return spark.read.schema(ARCHIVED_RECORD).parquet(table_dir).select(*COLUMNS)
