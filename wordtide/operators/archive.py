@@ -89,17 +89,6 @@ def malformed_payloads(records: DataFrame) -> DataFrame:
     return first.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "reason", "bytes")
 
 
-def split_payload_quarantine(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(countable, quarantined): records apart by payload validity, reason on the quarantined."""
-    tagged = records.withColumn("reason", payload_reason())
-    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
-
-
-# Upper bounds of the delay bands, in milliseconds: 2 s (the default lateness),
-# 1 minute, 1 hour, 1 day.
-DELAY_BANDS_MS = (2_000, 60_000, 3_600_000, 86_400_000)
-
-
 def arrival_delay_profile(records: DataFrame) -> DataFrame:
     """Per topic: records by delay between their timestamp and their first landing.
 

@@ -33,39 +33,6 @@ ARCHIVED_RECORD = T.StructType(
     ]
 )
 
-# One decoded message.
-LINE = T.StructType(
-    [T.StructField("value", T.StringType()), T.StructField("timestamp", T.TimestampType())]
-)
-
-# One word with its message's time.
-WORD = T.StructType(
-    [T.StructField("word", T.StringType()), T.StructField("timestamp", T.TimestampType())]
-)
-
-# The running count of a (word, timestamp) key; also the shape of streaming state.
-COUNT = T.StructType(
-    [
-        T.StructField("word", T.StringType()),
-        T.StructField("timestamp", T.TimestampType()),
-        T.StructField("word_count", T.LongType()),
-    ]
-)
-
-# A count shaped for the sink table.
-RECORD = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("word", T.StringType()),
-        T.StructField("word_count", T.IntegerType()),
-    ]
-)
-
-# A row of the sink table as read back; created_at is set by the table default.
-STORED_ROW = T.StructType(
-    RECORD.fields + [T.StructField("created_at", T.TimestampType())]
-)
-
 # A producer file handed to the console producer.
 PRODUCER_FILE = T.StructType(
     [

@@ -55,12 +55,6 @@ def first_landings(records: DataFrame) -> DataFrame:
     return records.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
-def subscribed_records(spark: SparkSession, archive: str,
-                       topics: str | Iterable[str] = DEFAULT_TOPICS) -> DataFrame:
-    """The records a subscriber of ``topics`` reads from the archive, each once."""
-    return first_landings(subscribe(read_archive(spark, archive), topics))
-
-
 def kafka_options(brokers: str, topics: str | Iterable[str], starting_offsets: str | None = None,
                   **options: str) -> dict[str, str]:
     """Options of Spark's Kafka source for a subscription to ``topics``.

@@ -8,7 +8,7 @@ log makes the output exactly-once across restarts of the same checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.schemas import PRODUCER_FILE
@@ -26,3 +26,8 @@ def start_outbox(spark: SparkSession, outbox: str, messages: str, checkpoint: st
     if trigger:
         w = w.trigger(**trigger)
     return w.start(messages)
+
+
+def read_messages(spark: SparkSession, messages: str) -> DataFrame:
+    """The sent messages; the schema is given, as topic folders named like numbers would be read as numbers."""
+    return spark.read.schema("file_id long, line_no int, topic string, value binary, timestamp timestamp").parquet(messages)
