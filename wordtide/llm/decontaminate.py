@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.llm.text import batches
+from wordtide.llm.text import batches, release_memory
 
 # Items with fewer words are ordinary phrases and can't show a leak.
 MIN_WORDS = 5
@@ -98,6 +98,7 @@ def _searcher(shared: Broadcast, edit_rate: float):
         for series in parts:
             yield pd.Series([[{"item_id": i, "distance": d} for i, d in index.matches(t)]
                              for _, texts in batches(series.tolist()) for t in texts], dtype=object)
+        release_memory()
 
     return F.pandas_udf(search, "array<struct<item_id:bigint,distance:int>>")
 

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.llm.text import batches
+from wordtide.llm.text import batches, release_memory
 from wordtide.llm.tokens import word_tokenizer
 
 # The usual BM25 constants, and how many of a seed's rarest tokens are looked up.
@@ -28,7 +28,7 @@ K1, B = 1.2, 0.75
 QUERY_TOKENS = 32
 SHARD_TOKENS, SHARD_DOCS = 1_000_000, 1 << 16
 # Texts taken from Arrow at once, so that few of them exist as Python strings.
-ROWS = 256
+ROWS = 1024
 
 PIECE = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
@@ -161,7 +161,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2, w
             for at in range(0, part.num_rows, ROWS):
                 some = part.slice(at, ROWS)
                 ids = some.column("id").to_pylist()
-                for start, texts in batches(some.column("text").to_pylist()):
+                for start, texts in batches(some.column("text").to_pylist(), 1 << 21):
                     flat, first = encoder.encode(texts, end_id)
                     for k in range(len(texts)):
                         names.append(ids[start + k])
@@ -176,6 +176,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2, w
             rows: list[tuple] = []
             writer.end(rows)
             yield batch(rows)
+        release_memory()
 
     kind = docs.schema[id_col].dataType.simpleString()
     order = F.xxhash64(F.col(id_col), F.col(text_col))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -59,6 +60,11 @@ def batches(texts: Sequence[str | None], max_chars: int = 1 << 19) -> Iterator[t
         yield start, group
 
 
+def release_memory() -> None:
+    """Give back what Arrow keeps for reuse; Spark keeps the process waiting for its next task."""
+    pa.default_memory_pool().release_unused()
+
+
 def utf8(text: str) -> bytes:
     return text.encode("utf-8", "replace")
 

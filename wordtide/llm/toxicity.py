@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.llm.text import batches
+from wordtide.llm.text import batches, release_memory
 
 WORD = re.compile(r"[^\W_]+")
 STEM = 5
@@ -198,14 +198,17 @@ def scorer(spark, model: ToxicityModel) -> Callable:
     """A column function: text to ``score`` (0 to 1) and ``passages`` (first word, last word, excess)."""
     shared = spark.sparkContext.broadcast(model)
 
-    def score(series: pd.Series) -> pd.DataFrame:
-        m, scores, passages = shared.value, [], []
-        for _, texts in batches(series.tolist()):
-            for t in texts:
-                found = m.passages(WORD.findall(t.lower()))
-                scores.append(m.probability(sum(e for _, _, e in found)))
-                passages.append([{"first": a, "last": b, "excess": e} for a, b, e in found])
-        return pd.DataFrame({"score": scores, "passages": passages})
+    def score(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        m = shared.value
+        for series in parts:
+            scores, passages = [], []
+            for _, texts in batches(series.tolist()):
+                for t in texts:
+                    found = m.passages(WORD.findall(t.lower()))
+                    scores.append(m.probability(sum(e for _, _, e in found)))
+                    passages.append([{"first": a, "last": b, "excess": e} for a, b, e in found])
+            yield pd.DataFrame({"score": scores, "passages": passages})
+        release_memory()
 
     return F.pandas_udf(score, "score double, passages array<struct<first:int,last:int,excess:double>>")
 
