@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["topic_records", "producer_files", "word_count_log", "committed_offsets", "consumer_groups"]
+TABLES = ["topic_records", "producer_files", "word_count_log", "committed_offsets", "consumer_groups", "record_arrivals"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

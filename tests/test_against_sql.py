@@ -7,6 +7,7 @@ import pytest
 from tests import compare
 from wordtide import jobs
 from wordtide.operators import archive_sql as A
+from wordtide.operators import delivery_sql as D
 from wordtide.operators import words_sql as W
 from wordtide.plans import replay_sql as R
 
@@ -26,6 +27,7 @@ PAIRS = {
     "resume_after_stop": A.RESUME_AFTER_STOP, "sink_log_summary": A.SINK_LOG_SUMMARY,
     "source_text_lines": A.SOURCE_TEXT_LINES, "text_file_to_topic": A.TEXT_FILE_TO_TOPIC,
     "file_messages_word_counts": A.FILE_MESSAGES_WORD_COUNTS, "arrival_delay_profile": A.ARRIVAL_DELAY_PROFILE, "record_archive_table": A.RECORD_ARCHIVE_UPSERT,
+    "missed_record_ranges": D.MISSED_RECORD_RANGES, "resent_files": D.RESENT_FILES, "trending_words": D.TRENDING_WORDS,
 }
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import word_rows
-from wordtide.operators import archive, offsets, records as recs, sinklog, sketches, words
+from wordtide.operators import archive, delivery, offsets, records as recs, sinklog, sketches, words
 from wordtide.plans import replay
 from wordtide.sinks import counts
 from wordtide.sources import files
@@ -205,6 +205,21 @@ def record_archive_table(spark: SparkSession, tables: str) -> DataFrame:
     return first_landings(archive_records(spark, tables))
 
 
+def missed_record_ranges(spark: SparkSession, tables: str) -> DataFrame:
+    """Stretches of the log that the running consumer never received, with the records and words lost."""
+    return delivery.missed_record_ranges(archive_records(spark, tables), table(spark, tables, "record_arrivals"))
+
+
+def resent_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Producer files whose content was already sent under another id, and the words each repeat adds."""
+    return delivery.resent_files(files.read_producer_files(spark, f"{tables.rstrip('/')}/producer_files.parquet"))
+
+
+def trending_words(spark: SparkSession, tables: str, k: int = 20, topics=DEFAULT_TOPICS) -> DataFrame:
+    """For each hour, the ``k`` words whose share of all words rose most over the hour before."""
+    return delivery.trending_words(words.words_of(subscribed(spark, tables, topics)), k)
+
+
 # --- consumer offsets ----------------------------------------------------------------------------
 
 def latest_commits(spark: SparkSession, tables: str) -> DataFrame:
