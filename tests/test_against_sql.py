@@ -19,7 +19,7 @@ PAIRS = {
     "watermark_words": R.WATERMARK_WORDS, "update_changelog": R.UPDATE_CHANGELOG,
     "update_changelog_lagged_watermark": R.UPDATE_CHANGELOG_LAGGED_WATERMARK, "live_state": R.LIVE_STATE,
     "late_word_audit": R.LATE_WORD_AUDIT, "batch_progress": R.BATCH_PROGRESS,
-    "watermark_delay_sweep": R.WATERMARK_DELAY_SWEEP, "rejected_emissions": R.REJECTED_EMISSIONS,
+    "watermark_delay_sweep": R.WATERMARK_DELAY_SWEEP, "state_size_forecast": R.STATE_SIZE_FORECAST, "rejected_emissions": R.REJECTED_EMISSIONS,
     "sink_overcount_reconciliation": R.SINK_OVERCOUNT_RECONCILIATION,
     "archive_duplicate_report": A.ARCHIVE_DUPLICATE_REPORT, "topic_partition_summary": A.TOPIC_PARTITION_SUMMARY,
     "malformed_payload_report": A.MALFORMED_PAYLOAD_REPORT, "latest_commits": A.LATEST_COMMITS,

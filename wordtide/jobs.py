@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.text import word_rows
 from wordtide.operators import archive, delivery, offsets, records as recs, sinklog, sketches, words
-from wordtide.plans import replay
+from wordtide.plans import forecast, replay
 from wordtide.sinks import counts
 from wordtide.sources import files
 from wordtide.session import fresh_dir
@@ -304,6 +304,13 @@ def watermark_delay_sweep(spark: SparkSession, tables: str, delays_s=replay.DEFA
     return replay.delay_sweep(subscribed_copies(spark, tables, topics), delays_s)
 
 
+def state_size_forecast(spark: SparkSession, tables: str, delays_s=forecast.DEFAULT_DELAYS_S,
+                        topics=DEFAULT_TOPICS) -> DataFrame:
+    """Keys the stream's state would hold over time under each allowed lateness, to size it before raising the delay."""
+    arrived = forecast.arrived_words(subscribed(spark, tables, topics), table(spark, tables, "record_arrivals"))
+    return forecast.state_sizes(arrived, delays_s)
+
+
 def event_time_records(spark: SparkSession, tables: str, delay_ms: int = replay.DEFAULT_DELAY_MS,
                        topics=DEFAULT_TOPICS) -> DataFrame:
     """The stream's accepted emissions as sink rows that keep event time (the true count is the largest)."""

@@ -105,3 +105,21 @@ SELECT word, CAST(sum(gained) AS BIGINT) AS true_count, CAST(sum(word_count) AS
 FROM changelog WHERE length(word) <= 45 AND NOT contains(word, chr(0))
 GROUP BY word
 """
+
+STATE_SIZE_FORECAST = SUBSCRIBED_WORDS + """
+, arrived AS (
+  SELECT topic, "partition", "offset", epoch_us(min(received_at)) // 10000000 * 10 AS batch FROM record_arrivals GROUP BY ALL
+), arrived_words AS (
+  SELECT batch, word, epoch_us("timestamp") AS ts FROM words JOIN arrived USING (topic, "partition", "offset")
+), marks AS (
+  SELECT batch, max(latest) OVER (ORDER BY batch) AS latest,
+         max(latest) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM (SELECT batch, max(ts) AS latest FROM arrived_words GROUP BY batch)
+), keys AS (
+  SELECT first, ts, count(*) AS n FROM (SELECT word, ts, min(batch) AS first FROM arrived_words GROUP BY ALL) GROUP BY first, ts
+), delays AS (SELECT unnest([2, 60, 600])::BIGINT AS delay_s)
+SELECT delay_s, to_timestamp(batch) AS batch_start,
+       CAST(coalesce(sum(n) FILTER (WHERE before IS NULL OR ts > before - delay_s * 1000000), 0) AS BIGINT) AS peak_keys,
+       CAST(coalesce(sum(n) FILTER (WHERE ts > latest - delay_s * 1000000), 0) AS BIGINT) AS live_keys
+FROM marks JOIN keys ON first <= batch, delays GROUP BY delay_s, batch
+"""
