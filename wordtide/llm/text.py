@@ -8,6 +8,7 @@ digits in any script, lower-cased; everything else separates words. Hashes are
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -61,8 +62,11 @@ def batches(texts: Sequence[str | None], max_chars: int = 1 << 19) -> Iterator[t
 
 
 def release_memory() -> None:
-    """Give back what Arrow keeps for reuse; Spark keeps the process waiting for its next task."""
+    """Give back what Arrow and the C library keep for reuse; Spark keeps the process waiting for its next task."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim is not None:
+        trim(0)
 
 
 def utf8(text: str) -> bytes:
