@@ -32,6 +32,17 @@ def test_linking_order_validation_and_json(spark):
             assert r.message == json.dumps(json.loads(r.message), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+def test_other_messages_open_their_chat(spark):
+    messages = [(1, 0, "system", "Be brief."), (1, 1, "user", "Where?"), (1, 1, "user", "Where?"), (2, 0, "user", None)]
+    calls, results = [(1, 2, "c1", "search", '{"query":"q"}', None)], [(1, 3, "c1", "There.")]
+    found = link_tool_calls(*(spark.createDataFrame(r, s) for r, s in (
+        (calls, CALLS), (results, RESULTS), (SEARCH, TOOLS), (messages, "chat_id long, turn long, role string, content string")))).collect()
+    chat = sorted((r for r in found if r.chat_id == 1), key=lambda r: (r.depth, r.turn, r.kind))
+    assert [json.loads(r.message)["role"] for r in chat] == ["system", "user", "user", "assistant", "tool"]
+    assert chat[0].message == '{"content":"Be brief.","role":"system"}' and len(found) == 6
+    assert not any(r.errors for r in found)
+
+
 def test_long_chains_and_empty_tables(spark):
     calls = spark.createDataFrame([(1, i, f"c{i}", "search", '{"query":"q"}', f"c{i - 1}" if i else None) for i in range(70)], CALLS)
     results, tools = spark.createDataFrame([], RESULTS), spark.createDataFrame(SEARCH, TOOLS)

@@ -58,17 +58,18 @@ def argument_errors(arguments: Column, parameters: Column) -> Column:
             .otherwise(F.array_sort(F.concat(F.filter(F.transform(parameters, check), lambda e: e.isNotNull()), unknown))))
 
 
-def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """Every call and result as one message row, to be read in the order ``chat_id``, ``depth``, ``turn``, ``kind``.
+def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame, messages: DataFrame | None = None) -> DataFrame:
+    """Every call, result and other message as one row, to be read in the order ``chat_id``, ``depth``, ``turn``, ``kind``.
 
     ``calls``: ``chat_id``, ``turn``, ``call_id``, ``name``, ``arguments`` (JSON text)
     and ``after`` (the call whose result it needs, or null; of several the last).
     ``results``: ``chat_id``, ``turn``, ``call_id``, ``content``. ``tools``: ``name`` and
     ``parameters``, an array of ``name``, ``type`` (as in JSON Schema) and ``required``.
+    ``messages``: what else opens the chats, with ``chat_id``, ``turn``, ``role``, ``content``.
 
     Returned: ``chat_id``, ``depth``, ``turn`` (the call's), ``kind`` (0 call, 1
-    result), ``call_id``, ``linked``, ``errors`` and ``message``, JSON with sorted keys
-    and no spaces. Identical rows are one message. A result without a call keeps
+    result, 2 other message, at depth 0), ``call_id``, ``linked``, ``errors`` and ``message``, JSON with sorted keys
+    and no spaces. Identical calls or results are one message. A result without a call keeps
     its own turn, has no depth and is not linked; neither is a call without a
     result. Calls in a circle of references have no depth. Further calls under
     a used identifier, by turn, report ``repeated identifier``.
@@ -98,4 +99,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
         F.coalesce("found", F.lit(False)).alias("linked"),
         F.when(F.col("found"), F.array().cast("array<string>")).otherwise(F.array(F.lit("no such call"))).alias("errors"),
         F.to_json(F.struct("content", F.col("call_id").alias("id"), F.lit("tool").alias("role"))).alias("message"))
-    return call_rows.unionByName(result_rows)
+    rows = call_rows.unionByName(result_rows)
+    if messages is None:
+        return rows
+    return rows.unionByName(messages.select(
+        "chat_id", F.lit(0).cast("long").alias("depth"), "turn", F.lit(2).alias("kind"), F.lit(None).cast("string").alias("call_id"),
+        F.lit(False).alias("linked"), F.array().cast("array<string>").alias("errors"),
+        F.to_json(F.struct("content", "role")).alias("message")))
