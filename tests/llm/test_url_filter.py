@@ -30,6 +30,15 @@ def test_longest_rule_wins_and_aliases_inherit(spark):
     assert judge_urls(pages.limit(0), rules, links.limit(0)).count() == 0
 
 
+def test_rules_reach_pages_through_addresses_that_are_no_pages(spark):
+    pages = spark.createDataFrame([("http://mirror.org/1",), ("http://mirror.org/2",)], "url string")
+    links = spark.createDataFrame([("http://mirror.org/1", "http://hop.org/"), ("http://hop.org/", "http://bad.net/bad/1")],
+                                  "source string, target string")
+    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+    found = {r.url: (r.rule, r.verdict) for r in judge_urls(pages, rules, links).collect()}
+    assert found == {"http://mirror.org/1": (None, "block"), "http://mirror.org/2": (None, "allow")}
+
+
 def test_links_declared_by_pages(spark):
     pages = spark.createDataFrame([
         ("http://m.a.org/x.html?utm_source=f", '<head><link href="http://a.org/x" rel="canonical"></head>'),

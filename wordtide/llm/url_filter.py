@@ -71,11 +71,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url_col: st
     the names of the new ones are replaced.
     """
     parts = pages.withColumns({"host": host(F.col(url_col)), "path": path(F.col(url_col))}).drop("rule", "verdict")
-    ruled = _ruled(parts, rules).checkpoint()
     edges = links.select(F.xxhash64("source").alias("u"), F.xxhash64("target").alias("v"))
     groups = connected_components(edges)
+    # Aliases count whether or not they are pages of the table.
     addresses = (links.select(F.explode(F.array("source", "target")).alias("url")).distinct()
                  .select(F.xxhash64("url").alias("node"), host(F.col("url")).alias("host"), path(F.col("url")).alias("path")))
+    ruled = _ruled(parts.select("host", "path").unionByName(addresses.select("host", "path")), rules).checkpoint()
     decided = (addresses.join(ruled, ["host", "path"]).join(groups, "node").groupBy("component")
                .agg(F.when(F.bool_or(F.col("ruled") == "allow"), "allow").otherwise("block").alias("inherited")))
     aliases = groups.join(decided, "component").select("node", "inherited")
