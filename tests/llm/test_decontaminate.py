@@ -37,6 +37,13 @@ def test_edited_passages_are_found_and_others_left(spark):
     assert split == found
 
 
+def test_items_without_spaces_are_searched(spark):
+    items = [(1, "下列哪一种气体在地球大气中所占的比例最高"), (2, "ประเทศใดมีประชากรมากที่สุดในทวีปแอฟริกา"), (3, "日本の首都"), (4, "in the end")]
+    docs = [(i, f"{prose(i)} {text} {prose(9)}") for i, text in items]
+    found = find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id int, text string"))
+    assert {r.doc_id: [x.item_id for x in r.leaks] for r in found.collect()} == {1: [1], 2: [2], 3: [], 4: []}
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(odd_documents(), DOCS)
     items = spark.createDataFrame([(1, prose(1)[:200])], "item_id long, text string")

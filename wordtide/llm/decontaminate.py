@@ -10,6 +10,7 @@ Texts are compared in lower case with single spaces.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -20,14 +21,22 @@ from pyspark.sql import functions as F
 
 from wordtide.llm.text import batches, release_memory
 
-# Items with fewer words are ordinary phrases and can't show a leak.
-MIN_WORDS = 5
+# Items with fewer words and fewer characters are ordinary phrases and can't show a leak.
+MIN_WORDS, MIN_CHARS = 5, 25
+# Characters of Chinese and Japanese, which say about as much as three letters.
+DENSE = re.compile("[\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def normalise(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def is_phrase(text: str) -> bool:
+    """Whether a text is too short to show a leak, also in scripts without spaces between words."""
+    words = text.split()
+    return len(words) < MIN_WORDS and sum(map(len, words)) + 2 * len(DENSE.findall(text)) < MIN_CHARS
+
+
 def edit_distance_within(item: str, window: str, budget: int) -> int | None:
     """Smallest edit distance of ``item`` to any substring of ``window``, or None above ``budget``."""
     if item in window:
@@ -60,7 +69,7 @@ class PieceIndex:
         pieces: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
             text = normalise(text)
-            if len(text.split()) < MIN_WORDS:
+            if is_phrase(text):
                 continue
             budget = int(len(text) * edit_rate)
             self.items.append((item_id, text, budget))
@@ -111,8 +120,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, edit_rate: float = 0.06, max_i
     Up to ``edit_rate`` edits per character of an item are tolerated. Each
     automaton holds at most about ``max_items`` items; more are searched by
     several automata one after the other. Null and empty texts hold no item,
-    items without an id or with under five words are left out, and a column
-    already named ``out`` is replaced.
+    items without an id are left out, as are phrases of under five words and 25
+    characters (a Chinese or Japanese one counts as three), and a column already
+    named ``out`` is replaced.
     """
     spark = docs.sparkSession
     listed = (items.select(F.col(item_id_col).cast("long").alias("id"), F.col(item_text_col).alias("text"))
