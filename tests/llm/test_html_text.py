@@ -18,6 +18,15 @@ def test_article_without_its_surroundings():
                                "Point one Point two Last words.")
 
 
+def test_text_in_several_elements_without_an_article():
+    first = "".join(f"<p>Point {i} of the first part, which is told at some length; it has commas, too.</p>" for i in range(6))
+    second = "".join(f"<p>Point {i} of the second part, which is nearly as long; it has commas, too.</p>" for i in range(4))
+    text = main_text(f"""<body><div class="links"><a href="/">Home</a></div><h1>The title</h1><div class="one">{first}</div>
+        <h2>Second part</h2><section class="two">{second}</section><h3>Elsewhere</h3><div class="more"><a href="/b">Another page</a></div>""")
+    assert text.startswith("The title Point 0 of the first") and " Second part Point 0 of the second" in text
+    assert text.endswith("Point 3 of the second part, which is nearly as long; it has commas, too.")
+
+
 def test_broken_and_empty_pages(spark):
     assert main_text("<article><p>Cut off, in the mid") == "Cut off, in the mid"
     assert main_text("no markup < at all") == "no markup < at all"

@@ -4,7 +4,8 @@ All blocks of a page that share a path from the root are judged together: a path
 scores by how much text and punctuation its blocks hold on average and how little
 of it is links. Scores are smoothed over neighbouring blocks, and those above the
 page's threshold mark the content. The element that holds most of it gives the
-text, with its headings and short paragraphs. Elements whose name, role or class
+text, with its headings and short paragraphs. Without an article or main element,
+those beside it that are mostly content belong to the text too. Elements whose name, role or class
 says that they aren't content are left out from the start.
 """
 
@@ -44,6 +45,7 @@ NOT_CONTENT_NAMES = re.compile(
 ENDS = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
         "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 BOUNDARIES = frozenset("article body div dl html main ol section table td th ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？；：]")
 
 
@@ -149,6 +151,25 @@ def path_scores(found: list[Block]) -> np.ndarray:
     return 0.25 * padded[:-2] + 0.5 * padded[1:-1] + 0.25 * padded[2:]
 
 
+def _with_siblings(found: list[Block], chosen: list[bool], root: tuple[str, ...]) -> list[Block]:
+    """The blocks in ``root`` and in elements beside it or its ancestors that are mostly content, and the headings of both."""
+    elements = []
+    for b in found:
+        shared = next((i for i, (x, y) in enumerate(zip(b.path, root, strict=False)) if x != y), min(len(b.path), len(root)))
+        elements.append(root if shared == len(root) else b.path[:shared + 1])
+    balance: dict[tuple[str, ...], int] = defaultdict(int)
+    for b, hit, element in zip(found, chosen, elements, strict=True):
+        balance[element] += len(b.text) if hit else -len(b.text)
+    kept, followed = [], False
+    for b, element in zip(reversed(found), reversed(elements), strict=True):
+        heading = bool(b.path) and b.path[-1].partition(".")[0] in HEADINGS
+        keep = element == root or balance[element] > 0 or heading and followed
+        followed = keep or followed and not heading
+        if keep:
+            kept.append(b)
+    return kept[::-1]
+
+
 def main_text(page: str | None) -> str:
     """The page's article, its blocks joined by single spaces; empty if the page has no text."""
     found = blocks(page or "")
@@ -165,7 +186,10 @@ def main_text(page: str | None) -> str:
     root = max((p for p, w in weight.items() if 2 * w > whole), key=len, default=())
     named = [i + 1 for i, label in enumerate(root) if label.partition(".")[0] in ("article", "main")]
     root = root[:named[-1]] if named else root
-    inside = [b for b in found if b.path[:len(root)] == root]
+    if named:
+        inside = [b for b in found if b.path[:len(root)] == root]
+    else:
+        inside = _with_siblings(found, chosen.tolist(), root)
     return " ".join(b.text for b in inside if b.linked < 0.8 * len(b.text) or len(b.text) > 200 or b.path[-1:] == ("p",))
 
 
