@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.jobs import table
-from wordtide.llm import decontaminate, html_text, language_model, ngram_join, packing, sharding, toxicity, url_filter
+from wordtide.llm import (
+    decontaminate, html_text, language_model, near_vectors, ngram_join, packing, sharding, toxicity, url_filter, whitening)
+from wordtide.llm.order import stored
 
 FOLDS = 5
 
@@ -87,3 +89,21 @@ def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
     return language_model.score(docs, model).select(
         "doc_id", (fold("doc_id") == 1).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.vocabulary.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, tables: str, components: int = 8) -> DataFrame:
+    """Every usable embedding along the leading directions of all, one row per direction."""
+    vectors = table(spark, tables, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors, "embedding", components)
+    whitened = stored(whitening.whiten(vectors, model, "embedding", "vec_id"), "whitened")
+    error = whitening.identity_error(whitened, model)
+    shares = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    return (whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                    F.when(~F.isnan("whitened"), F.col("whitened")).alias("whitened"), F.get(shares, F.col("at")).alias("explained"),
+                    F.lit(error).cast("double").alias("identity_error")))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's component of near duplicates and the number of its links."""
+    return near_vectors.near_vectors(table(spark, tables, "embeddings").select("vec_id", "embedding"))
