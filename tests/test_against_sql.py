@@ -8,6 +8,7 @@ from tests import compare
 from wordtide import jobs
 from wordtide.operators import archive_sql as A
 from wordtide.operators import delivery_sql as D
+from wordtide.operators import vocabulary_sql as V
 from wordtide.operators import words_sql as W
 from wordtide.plans import replay_sql as R
 
@@ -28,6 +29,8 @@ PAIRS = {
     "source_text_lines": A.SOURCE_TEXT_LINES, "text_file_to_topic": A.TEXT_FILE_TO_TOPIC,
     "file_messages_word_counts": A.FILE_MESSAGES_WORD_COUNTS, "arrival_delay_profile": A.ARRIVAL_DELAY_PROFILE, "record_archive_table": A.RECORD_ARCHIVE_UPSERT,
     "missed_record_ranges": D.MISSED_RECORD_RANGES, "resent_files": D.RESENT_FILES, "trending_words": D.TRENDING_WORDS,
+    "reread_record_ranges": D.REREAD_RECORD_RANGES, "producer_sessions": V.PRODUCER_SESSIONS,
+    "spelling_variants": V.SPELLING_VARIANTS, "word_collocations": V.WORD_COLLOCATIONS,
 }
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import word_rows
-from wordtide.operators import archive, delivery, offsets, records as recs, sinklog, sketches, words
+from wordtide.operators import archive, bursts, delivery, offsets, records as recs, sinklog, sketches, vocabulary, words
 from wordtide.plans import forecast, replay
 from wordtide.sinks import counts
 from wordtide.sources import files
@@ -220,6 +220,34 @@ def trending_words(spark: SparkSession, tables: str, k: int = 20, topics=DEFAULT
     return delivery.trending_words(words.words_of(subscribed(spark, tables, topics)), k)
 
 
+def reread_record_ranges(spark: SparkSession, tables: str) -> DataFrame:
+    """Stretches of the log that a consumer group read again, and the words it counted too often."""
+    return delivery.reread_record_ranges(archive_records(spark, tables), table(spark, tables, "committed_offsets"))
+
+
+def producer_sessions(spark: SparkSession, tables: str, gap: dt.timedelta = dt.timedelta(minutes=5), topics=DEFAULT_TOPICS) -> DataFrame:
+    """When each producer was active without a longer pause than ``gap``, and how much it sent."""
+    return bursts.producer_sessions(delivery.first_copies(subscribed_copies(spark, tables, topics)), gap)
+
+
+# --- vocabulary ----------------------------------------------------------------------------------
+
+def spelling_variants(spark: SparkSession, tables: str, topics=DEFAULT_TOPICS) -> DataFrame:
+    """Pairs of words that differ by one character, with their counts: typing errors, case, punctuation."""
+    found = words.words_of(subscribed(spark, tables, topics), keep=())
+    return vocabulary.spelling_variants(found.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))
+
+
+def word_collocations(spark: SparkSession, tables: str, min_occurrences: int = 5, min_score: float = 10.83, topics=DEFAULT_TOPICS) -> DataFrame:
+    """Neighbouring words that occur together more often than chance explains: names and fixed expressions."""
+    return vocabulary.word_collocations(words.split_messages(subscribed(spark, tables, topics)), min_occurrences, min_score)
+
+
+def word_bursts(spark: SparkSession, tables: str, penalty: float = 5.0, topics=DEFAULT_TOPICS) -> DataFrame:
+    """For each word, the stretches of minutes in which it was used far more often than usual."""
+    return bursts.word_bursts(words.words_of(subscribed(spark, tables, topics)), penalty)
+
+
 # --- consumer offsets ----------------------------------------------------------------------------
 
 def latest_commits(spark: SparkSession, tables: str) -> DataFrame:
