@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm.text import batches, release_memory
@@ -42,24 +42,26 @@ def segments(marks: Iterable[tuple[int, float]], neutral: float = NEUTRAL) -> li
     """All maximal scoring segments as (first word, last word, score).
 
     ``marks`` are positions and scores of the words that score above zero, in
-    order; each word between them scores ``-neutral``.
+    order; each word between them scores ``-neutral``. Every segment remembers the
+    nearest earlier one that starts from a lower sum, so the search for it skips
+    those in between and the whole scan is linear.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum at the end
+    found: list[tuple[int, int, float, float, int]] = []  # first, last, sum before, sum at the end, nearest lower
     total, seen = 0.0, 0
     for at, score in marks:
         before = total - neutral * (at - seen)
         total, seen = before + score, at + 1
         first, low, last, high = at, before, at, total
-        while found:
+        while True:
             j = len(found) - 1
             while j >= 0 and found[j][2] >= low:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= high:
                 break
             first, low = found[j][0], found[j][2]
             del found[j:]
-        found.append((first, last, low, high))
-    return [(a, b, high - low) for a, b, low, high in found]
+        found.append((first, last, low, high, j))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 @dataclass(frozen=True)
@@ -140,13 +142,13 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(a), float(max(b, 0.0))
 
 
-def _document_counts(sample: DataFrame, stem: bool) -> Counts:
-    """Toxic and clean documents per word (or stem), for those in any toxic document."""
+def _document_counts(sample: DataFrame, stem: bool, among: Column | str = "t > 0") -> Counts:
+    """Toxic and clean documents per word (or stem), by default for those in any toxic document."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]+)"), F.lit(1))
     if stem:
         words = F.transform(words, lambda w: F.substring(w, 1, STEM))
     rows = (sample.select("toxic", F.explode(F.array_distinct(words)).alias("w")).groupBy("w")
-            .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).where("t > 0"))
+            .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).where(among))
     return {r.w: (int(r.t), int(r.c)) for r in rows.toLocalIterator()}
 
 
@@ -188,7 +190,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, id_col:
     odds = {w: _log_odds(t, c, stems.get(w[:STEM], nothing), base) for w, (t, c) in words.items()}
     roots = {s: _log_odds(0, 0, tc, base) for s, tc in stems.items()}
     roots = {s: v for s, v in roots.items() if v > LEANING}
-    # A word that leans to neither side stays listed if its stem leans, so that it isn't scored by the stem.
+    # A word that doesn't lean itself stays listed if its stem does, so that it isn't scored by the stem.
+    if roots:
+        odds |= dict.fromkeys(_document_counts(sample, False, (F.col("t") == 0) & F.substring("w", 1, STEM).isin(list(roots))), 0.0)
     odds = {w: v if v > LEANING else 0.0 for w, v in odds.items() if v > LEANING or w[:STEM] in roots}
     shared.unpersist()
     return ToxicityModel(odds, roots, decay, location, intercept, slope)
