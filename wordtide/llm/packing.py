@@ -1,6 +1,9 @@
 """Training sequences of related documents: lexical retrieval packing.
 
-Documents are dealt over the partitions by a hash. Each task reads its share in
+Texts become token ids first, and each gets a key of two of its rarer tokens, drawn
+so that texts draw the same ones as often as they share such tokens. Documents are
+then sorted into ranges by their keys, so related ones meet in a task however many
+tasks there are, and a key that very many share is split. Each task reads its range in
 index shards of bounded size and builds a BM25 inverted index of each. A sequence
 starts with a seed document; the index returns the seed's nearest documents that
 are still unused, and they fill the window in order of their score. The last one
@@ -20,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.llm.order import stored
 from wordtide.llm.text import batches, release_memory
 from wordtide.llm.tokens import word_tokenizer
 
@@ -30,6 +34,28 @@ SHARD_TOKENS, SHARD_DOCS = 1_000_000, 1 << 16
 # Texts taken from Arrow at once, so that few of them exist as Python strings.
 ROWS = 1024
 
+TOKENS = 1 << 16  # ids are below this
+
+
+def _draws(seed: int) -> np.ndarray:
+    """For every token the time of its first draw; rarer tokens, which have higher ids, are drawn sooner on average."""
+    return (np.random.default_rng(seed).exponential(size=TOKENS) / np.arange(1, TOKENS + 1)).astype(np.float32)
+
+
+DRAWS = [_draws(0), _draws(1)]
+
+
+def lexical_keys(flat: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """Two tokens of each document, those drawn first; ``first`` has each document's first index and one more."""
+    keys = []
+    for draws in DRAWS:
+        at = draws[flat]
+        least = np.minimum.reduceat(at, first[:-1])
+        hits = np.flatnonzero(at == np.repeat(least, np.diff(first)))
+        keys.append(flat[hits[np.searchsorted(hits, first[:-1])]].astype(np.int32))
+    return keys
+
+
 PIECE = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
@@ -139,8 +165,23 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2, w
     before it in its sequence. A null or empty text is only its end id; equal
     rows are packed as often as they occur.
     """
+    kind = docs.schema[id_col].dataType.simpleString()
+
+    def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_tokenizer(tokenizer)
+        for part in parts:
+            for at in range(0, part.num_rows, ROWS):
+                some = part.slice(at, ROWS)
+                for start, texts in batches(some.column(1).to_pylist(), 1 << 21):
+                    flat, first = encoder.encode(texts, end_id)
+                    ends = pa.array((first * 2).astype(np.int32))
+                    ids = pa.BinaryArray.from_buffers(pa.binary(), len(texts), [None, ends.buffers()[1], pa.py_buffer(flat.astype("<u2"))])
+                    yield pa.record_batch([some.column(0).slice(start, len(texts)), ids, *map(pa.array, lexical_keys(flat, first))],
+                                          ["id", "tokens", "a", "b"])
+        release_memory()
+
     def write(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer = word_tokenizer(tokenizer), _Writer(window, with_ids)
+        writer = _Writer(window, with_ids)
         names: list = []
         shard: list[np.ndarray] = []
         size, schema = 0, None
@@ -158,18 +199,13 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2, w
         for part in parts:
             schema = pa.schema([("id", part.schema.field("id").type), *((c.split()[0], pa.int64()) for c in PIECE.split(", ")),
                                 *([("ids", pa.list_(pa.int32()))] if with_ids else [])])
-            for at in range(0, part.num_rows, ROWS):
-                some = part.slice(at, ROWS)
-                ids = some.column("id").to_pylist()
-                for start, texts in batches(some.column("text").to_pylist(), 1 << 21):
-                    flat, first = encoder.encode(texts, end_id)
-                    for k in range(len(texts)):
-                        names.append(ids[start + k])
-                        shard.append(flat[first[k]:first[k + 1]])
-                        size += len(shard[-1])
-                        if size >= SHARD_TOKENS or len(shard) == SHARD_DOCS:
-                            yield drain()
-                            names, shard, size = [], [], 0
+            for name, tokens in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                names.append(name)
+                shard.append(np.frombuffer(tokens, "<u2").astype(np.uint32))
+                size += len(shard[-1])
+                if size >= SHARD_TOKENS or len(shard) == SHARD_DOCS:
+                    yield drain()
+                    names, shard, size = [], [], 0
         if shard:
             yield drain()
         if schema is not None:
@@ -178,8 +214,9 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2, w
             yield batch(rows)
         release_memory()
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    order = F.xxhash64(F.col(id_col), F.col(text_col))
-    dealt = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), order.alias("order"))
-             .repartition("order").sortWithinPartitions("order", "id").select("id", "text"))
-    return dealt.mapInArrow(write, f"id {kind}, {PIECE}" + ", ids array<int>" * with_ids).withColumnRenamed("id", id_col)
+    # Written once, so that neither sampling the ranges nor a lost task encodes a text again.
+    encoded = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+                     .mapInArrow(encode, f"id {kind}, tokens binary, a int, b int"), "tokens")
+    order = ["a", "b", F.xxhash64("tokens", "id")]
+    together = encoded.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "tokens")
+    return together.mapInArrow(write, f"id {kind}, {PIECE}" + ", ids array<int>" * with_ids).withColumnRenamed("id", id_col)

@@ -7,6 +7,7 @@ ids of the words it has met and asks the tokenizer only for new ones.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from itertools import chain, repeat
 
@@ -19,6 +20,8 @@ from wordtide.llm.text import utf8
 _MARK = "\x01"
 # Characters that form a run of their own after a word's letters.
 PUNCTUATION = ".,;:!?|%$&*#"
+# A run of them between a plain letter and white space; splitting it off leaves far fewer different words to remember.
+_AFTER_LETTER = re.compile(rb"[.,;:!?](?<=[a-z].)[.,;:!?]*(?=\s)")
 # Latin letters come before this one; they have one normal form and one lower case each.
 AFTER_LATIN = "\u0250"
 
@@ -36,7 +39,7 @@ class WordTokenizer:
     words are kept between calls.
     """
 
-    def __init__(self, path: str, remember: int = 300_000):
+    def __init__(self, path: str, remember: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a process per core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -111,7 +114,7 @@ class WordTokenizer:
         """All ids in order, ``end`` after each text, and each text's first index (one more at the end)."""
         if len(self.known) > self.remember:
             self._forget_rare()
-        parts = [utf8(t).lower().split() for t in texts]  # as the vocabulary does, but cheaper here
+        parts = [_AFTER_LETTER.sub(rb" \g<0>", utf8(t).lower()).split() for t in texts]  # as the vocabulary does, but cheaper here
         words = list(chain.from_iterable(parts))
         at = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
         new = np.flatnonzero(at < 0).tolist()

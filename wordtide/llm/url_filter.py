@@ -8,8 +8,13 @@ a rule allows any of them, else blocked if a rule blocks one, else allowed.
 
 from __future__ import annotations
 
+import html
+from urllib.parse import urldefrag, urljoin
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from wordtide.llm.components import connected_components
 
@@ -36,16 +41,32 @@ def canonical_address(url: Column) -> Column:
                     F.regexp_replace(path(url), r"(?:/|\.html?)$", ""), F.regexp_replace(query, r"[?&]$", ""))
 
 
+@F.pandas_udf(StringType())
+def resolve(base: pd.Series, target: pd.Series) -> pd.Series:
+    """The full URL that ``target``, as written in the markup of page ``base``, leads to; empty if it is no valid URL."""
+    def full(page: str, link: str) -> str:
+        try:
+            return urldefrag(urljoin(page, html.unescape(link).strip())).url
+        except ValueError:
+            return ""
+    return pd.Series([full(*pair) for pair in zip(base, target, strict=True)], dtype=object)
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``source``, ``target``: each page's canonical link and redirect as declared in its head, and its canonical address."""
-    url, html = F.col(url_col), F.coalesce(F.col(html_col), F.lit(""))
-    link = F.regexp_extract(html, r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", 0)
-    declared = F.regexp_extract(link, r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
-    refresh = F.regexp_extract(html, r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>""", 0)
-    moved = F.regexp_extract(refresh, r"""(?is)\burl\s*=\s*["']?([^"'\s>]+)""", 1)
-    targets = F.array(declared, moved, canonical_address(url))
-    return (pages.where(url.contains("://")).select(url.alias("source"), F.explode(targets).alias("target"))
-            .where("target != ''").distinct())
+    """``source``, ``target``: each page's canonical link and redirect as declared in its head, and the canonical address of all of them.
+
+    Declared targets may be relative to their page and hold character references.
+    """
+    url, markup = F.col(url_col), F.coalesce(F.col(html_col), F.lit(""))
+    link = F.regexp_extract(markup, r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", 0)
+    refresh = F.regexp_extract(markup, r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>""", 0)
+    written = F.array(F.regexp_extract(link, r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)""", 1),
+                      F.regexp_extract(refresh, r"""(?is)\burl\s*=\s*["']?([^"'\s>]+)""", 1))
+    known = pages.where(url.contains("://"))
+    declared = (known.select(url.alias("source"), F.explode(written).alias("written")).where("written != ''")
+                .select("source", resolve("source", "written").alias("target")).where("target LIKE '%://%'"))
+    named = known.select(url.alias("source")).unionByName(declared.select(F.col("target").alias("source")))
+    return declared.unionByName(named.withColumn("target", canonical_address(F.col("source")))).where("target != ''").distinct()
 
 
 def _ruled(addresses: DataFrame, rules: DataFrame) -> DataFrame:
