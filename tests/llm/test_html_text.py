@@ -1,6 +1,11 @@
+import time
+
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from wordtide.llm.html_text import extract_main_text, main_text
+from wordtide.llm import html_text
+from wordtide.llm.html_text import extract_main_text, is_wary, main_text
 
 # A made-up page with everything around its article that should not be in the text.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>if (a < b) { x = "</p>"; }</script></head>
@@ -18,6 +23,39 @@ def test_article_without_its_surroundings():
                                "Point one Point two Last words.")
 
 
+def test_linked_parts_of_an_article_stay():
+    story = "<p>Something happened, and it was told at length; then more followed, as ever.</p>" * 3
+    text = main_text(f"""<nav><a href="/">Home</a></nav><article><h1><a href="/1">The linked title</a></h1>{story}
+        <ul><li><a href="/2">A linked point</a></li></ul><p class="more"><a href="/3">A linked paragraph</a></p>
+        <section class="share-price"><p>It rose.</p></section><section class="related-work"><p>Others, too.</p></section>
+        <div class="related-posts"><p>Another story</p></div><section id="user-comments"><p>I liked it, really; so did they all, I think.</p></section></article>""")
+    assert text.startswith("The linked title Something") and text.endswith("A linked point A linked paragraph It rose. Others, too.")
+
+
+@pytest.mark.parametrize(("names", "expected"), [
+    ("ad", True), ("cookie-notice top", True), ("relatedPosts", True), ("comment-123", True), ("share-price", False), ("related-work", False),
+    ("main-content", False), ("", False), ("adverbs", False), ("story x-ad-y", False)])
+def test_wary_names(names, expected):
+    assert is_wary(names) is expected
+
+
+def test_scores_choose_between_parts_without_telling_names(monkeypatch):
+    """Only text and punctuation tell the story from the lists around it."""
+    lists = "<div class='{}'>" + "<div>Word list</div>" * 5 + "</div>"
+    page = f"<body>{lists.format('x')}<div class='y'>" + "<p>A story, told in full sentences; it goes on, and on.</p>" * 4 + f"</div>{lists.format('z')}"
+    text = main_text(page)
+    assert text.startswith("A story") and "list" not in text
+    monkeypatch.setattr(html_text, "path_scores", lambda p: (np.arange(len(p.blocks)) >= len(p.blocks) - 5).astype(float))
+    assert "story" not in main_text(page)
+
+
+def test_deep_and_unclosed_pages_take_no_longer_than_their_size():
+    for page in ("<div>" * 20_000 + "<p>x, y.", "<p><b>x" * 20_000 + "</i>" * 20_000, "<div><h2><b>" * 10_000 + "x" + "</div>" * 10_000):
+        start = time.process_time()
+        assert main_text(page)
+        assert time.process_time() - start < 2
+
+
 def test_text_in_several_elements_without_an_article():
     first = "".join(f"<p>Point {i} of the first part, which is told at some length; it has commas, too.</p>" for i in range(6))
     second = "".join(f"<p>Point {i} of the second part, which is nearly as long; it has commas, too.</p>" for i in range(4))
