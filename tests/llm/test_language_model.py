@@ -43,11 +43,24 @@ def test_base_score_by_hand_and_better_with_context(spark, model):
 def test_class_probabilities_add_up_to_one(model):
     network, k = model.network, len(model.vocabulary.mass)
     context = np.array([0, 1, 2, 3])
-    classes = np.concatenate([np.append(context, c) for c in range(k)])
-    logs = network.log_probabilities(classes, np.arange(4, 5 * k, 5))
+    before = np.concatenate([np.append(context, c) for c in range(k)])
+    logs = network.log_probabilities(before, np.arange(4, 5 * k, 5), np.arange(k))
     assert np.exp(logs.astype(float)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_more_text_gives_more_words_vectors_of_their_own_and_small_partitions_learn_as_much(spark):
+    held_out = spark.createDataFrame(list(languages(3, 60)), DOCS)
+
+    def learned(docs):
+        model = fit(docs)
+        rows = score(held_out, model).collect()
+        return model.vocabulary.contexts - len(model.vocabulary.mass), sum(r.score - r.base_score for r in rows) / sum(r.n_tokens for r in rows)
+
+    docs = spark.createDataFrame(list(languages(1, 3000)), DOCS)
+    few, many = learned(docs.repartition(2)), learned(docs.repartition(40))
+    assert few[0] == many[0] and many[1] > 0.9 * few[1] > 0.1
+
+
 def test_empty_training(spark):
     docs = spark.createDataFrame(odd_documents(), DOCS)
     rows = score(docs, fit(docs.limit(0))).collect()

@@ -3,20 +3,24 @@
 Tokens are the words between white space, A-Z lower-cased, and one end per text.
 The model predicts a token's class from the four tokens before it: the context's
 vectors, weighted by position, are summed and compared with each class's vector.
-Frequent words are classes of their own; all others share one with the words of
+Words with context vectors of their own grow in number with the corpus, as the
+square root of its tokens. The most frequent words are also classes of their own to
+predict; all others share one with the words of
 the same ending, and within a class a word has its share of the corpus counts. A
 word that the corpus lacks keeps the probability it has by counts alone, so the
 probabilities of all words add up to one.
 
 Training is noise-contrastive: each task runs over all its texts and learns to
 tell their tokens from draws of the class frequencies, and the tasks' parameters
-are averaged by their tokens. Scoring normalises over all classes with one matrix
+are averaged by their tokens. Texts in many small partitions are read by fewer tasks, as
+one that sees few tokens learns little. Scoring normalises over all classes with one matrix
 product per batch. Corpus counts cover every word: those of frequent words travel
 to the tasks, whose number is bounded by the least count; the others are joined.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm.text import batches, utf8
+from wordtide.llm.vectors import ROWS, sum_rows
 
 CONTEXT, DIMENSIONS = 4, 16
 WORD_CLASSES, ENDING_CLASSES = 192, 62
@@ -35,6 +40,9 @@ WORD_CLASSES, ENDING_CLASSES = 192, 62
 LISTED_SHARE = 1 / 2_000_000
 END = b""
 NOISE, BATCH, RATE = 64, 2048, 0.1
+OWN_COUNT = 200  # a rarer word has its class's context vector
+TASK_TOKENS = 1_000_000  # a training task reads about as many or more
+BLOCK = 1024  # parameters sent as one row
 
 
 def tokens(texts: list[str]) -> list[list[bytes]]:
@@ -59,10 +67,11 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Frequent words with their class and log10 count, the classes of endings, and the size of each class."""
+    """Frequent words with their class, context vector and log10 count, the classes of endings, and the size of each class."""
 
     words: dict[bytes, int]
     word_class: np.ndarray
+    word_context: np.ndarray
     log_count: np.ndarray
     endings: dict[bytes, int]
     mass: np.ndarray
@@ -73,8 +82,13 @@ class Vocabulary:
     def pad(self) -> int:
         return len(self.mass)
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
-        """Classes in order with ``CONTEXT`` pads before each text, places of the tokens, their listed words or -1, and the tokens."""
+    @property
+    def contexts(self) -> int:
+        return int(max(self.pad, self.word_context.max())) + 1
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+        """Context vectors in order with ``CONTEXT`` pads before each text, and of the tokens their places there, classes,
+        listed words or -1, and bytes."""
         parts = tokens(texts)
         words = list(chain.from_iterable(parts))
         listed = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
@@ -82,11 +96,13 @@ class Vocabulary:
         rest = np.flatnonzero(listed < 0)
         other = len(self.mass) - 1
         classes[rest] = [self.endings.get(words[i][-2:], other) for i in rest.tolist()]
+        context = self.word_context[listed]
+        context[rest] = classes[rest]
         sizes = np.fromiter(map(len, parts), np.int64, len(parts))
         place = np.arange(len(words)) + CONTEXT * np.repeat(np.arange(1, len(parts) + 1), sizes)
         out = np.full(len(words) + CONTEXT * len(parts), self.pad, np.int64)
-        out[place] = classes
-        return out, place, listed, words
+        out[place] = context
+        return out, place, classes, listed, words
 
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
@@ -104,17 +120,20 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     other = alone + len(top)
     classes = np.array([i if i < alone else endings.get(w[-2:], other) for i, w in enumerate(words)] + [other], np.int64)
     mass = np.concatenate((n[:alone] + 0.5, [m for _, m in top], [max(rest, 0.5)]))
-    return Vocabulary({w: i for i, w in enumerate(words)}, classes, np.log10(np.append(n, 0) + 0.5), endings, mass, total, distinct)
+    context = classes.copy()
+    own = max(0, min(int((n >= OWN_COUNT).sum()) - alone, math.isqrt(total)))
+    context[alone:alone + own] = len(mass) + 1 + np.arange(own)
+    return Vocabulary({w: i for i, w in enumerate(words)}, classes, context, np.log10(np.append(n, 0) + 0.5), endings, mass, total, distinct)
 
 
 class LogBilinear:
     """Context vectors, position weights, class vectors and biases, with one accumulated square per parameter."""
 
-    def __init__(self, mass: np.ndarray):
+    def __init__(self, mass: np.ndarray, contexts: int):
         rng = np.random.default_rng(7)
         k = len(mass)
         self.share = (mass / mass.sum()).astype(np.float32)
-        self.context = rng.normal(0, 0.3, (k + 1, DIMENSIONS)).astype(np.float32)
+        self.context = rng.normal(0, 0.3, (contexts, DIMENSIONS)).astype(np.float32)
         self.position = np.ones((CONTEXT, DIMENSIONS), np.float32)
         self.output = rng.normal(0, 0.1, (k, DIMENSIONS)).astype(np.float32)
         self.bias = np.log(self.share)
@@ -132,17 +151,17 @@ class LogBilinear:
             p[...] = flat[at:at + p.size].reshape(p.shape)
             at += p.size
 
-    def hidden(self, classes: np.ndarray, place: np.ndarray) -> np.ndarray:
-        return sum((self.context * self.position[i])[classes[place - i - 1]] for i in range(CONTEXT))
+    def hidden(self, context: np.ndarray, place: np.ndarray) -> np.ndarray:
+        return sum(self.context[context[place - i - 1]] * self.position[i] for i in range(CONTEXT))
 
-    def learn(self, classes: np.ndarray, place: np.ndarray, rng: np.random.Generator) -> None:
+    def learn(self, context: np.ndarray, place: np.ndarray, classes: np.ndarray, rng: np.random.Generator) -> None:
         """One noise-contrastive step per ``BATCH`` tokens; the noise draws are shared within a step."""
         columns = np.arange(DIMENSIONS)
         for start in range(0, len(place), BATCH):
             at = place[start:start + BATCH]
-            target, n = classes[at], len(at)
+            target, n = classes[start:start + BATCH], len(at)
             noise = rng.choice(len(self.share), NOISE, p=self.share / self.share.sum(dtype=np.float64))
-            hidden = self.hidden(classes, at)
+            hidden = self.hidden(context, at)
             true = np.einsum("ij,ij->i", hidden, self.output[target]) + self.bias[target] - np.log(NOISE * self.share[target])
             false = hidden @ self.output[noise].T + (self.bias[noise] - np.log(NOISE * self.share[noise]))
             up, down = 1 / (1 + np.exp(true)), -1 / (1 + np.exp(-false))
@@ -154,25 +173,25 @@ class LogBilinear:
             output = gather(target, up[:, None] * hidden, len(self.share))
             np.add.at(output, noise, down.T @ hidden)
             bias = np.bincount(target, up, len(self.share)) + np.bincount(noise, down.sum(axis=0), len(self.share))
-            context, position = np.zeros(self.context.shape), np.empty(self.position.shape)
-            for i in range(CONTEXT):
-                before = classes[at - i - 1]
-                context += gather(before, self.position[i] * back, len(self.context))
-                position[i] = np.einsum("ij,ij->j", self.context[before], back)
-            for p, s, g in zip(self.parameters(), self.squares, (context, position, output, bias), strict=True):
+            before = [context[at - i - 1] for i in range(CONTEXT)]
+            position = np.array([np.einsum("ij,ij->j", self.context[b], back) for b in before])
+            # Only the vectors in use change, so a step costs the same however many there are.
+            used, where = np.unique(np.concatenate(before), return_inverse=True)
+            vectors = gather(where, np.concatenate([self.position[i] * back for i in range(CONTEXT)]), len(used))
+            for p, s, g, rows in zip(self.parameters(), self.squares, (vectors, position, output, bias), (used, ..., ..., ...), strict=True):
                 g = (g / n).astype(np.float32) * 100
-                s += g * g
-                p += RATE * g / np.sqrt(s)
+                s[rows] += g * g
+                p[rows] += RATE * g / np.sqrt(s[rows])
 
-    def log_probabilities(self, classes: np.ndarray, place: np.ndarray) -> np.ndarray:
+    def log_probabilities(self, context: np.ndarray, place: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Natural log-probability of each token's class, normalised over all classes."""
         out = np.empty(len(place), np.float32)
         weights, bias = np.ascontiguousarray(self.output.T), self.bias
         for start in range(0, len(place), BATCH):
             at = place[start:start + BATCH]
-            scores = self.hidden(classes, at) @ weights
+            scores = self.hidden(context, at) @ weights
             scores += bias
-            true = scores[np.arange(len(at)), classes[at]]
+            true = scores[np.arange(len(at)), classes[start:start + BATCH]]
             top = scores.max(axis=1, keepdims=True)
             scores -= top
             np.exp(scores, out=scores)
@@ -192,24 +211,26 @@ def fit(texts: DataFrame, text_col: str = "text") -> LanguageModel:
     texts = texts.select(F.col(text_col).alias("text"))
     counts = count_tokens(texts).checkpoint()
     vocabulary = build_vocabulary(counts)
-    start = LogBilinear(vocabulary.mass)
+    start = LogBilinear(vocabulary.mass, vocabulary.contexts)
     shared = texts.sparkSession.sparkContext.broadcast((vocabulary, start))
 
     def learn(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, network = shared.value
-        own, rng, n = LogBilinear(words.mass), np.random.default_rng(11), 0
+        own, rng, n = LogBilinear(words.mass, words.contexts), np.random.default_rng(11), 0
         own.load(network.flat())
         for frame in parts:
             for _, group in batches(frame["text"].tolist()):
-                classes, place, _, _ = words.encode(group)
-                own.learn(classes, place, rng)
+                context, place, classes, _, _ = words.encode(group)
+                own.learn(context, place, classes, rng)
                 n += len(place)
-        flat = own.flat().astype(float)
-        yield pd.DataFrame({"i": np.arange(len(flat) + 1), "value": np.append(flat * n, n)})
+        flat = np.append(own.flat().astype(float) * n, n)
+        blocks = np.pad(flat, (0, -len(flat) % BLOCK)).reshape(-1, BLOCK)
+        yield pd.DataFrame({"i": np.arange(len(blocks)), "sums": list(blocks)})
 
-    sums = texts.mapInPandas(learn, "i int, value double").groupBy("i").agg(F.sum("value").alias("value")).orderBy("i").toPandas()
     if vocabulary.total:
-        start.load(sums["value"].to_numpy()[:-1] / sums["value"].iloc[-1])
+        sums = sum_rows(texts.coalesce(-(-vocabulary.total // TASK_TOKENS)).mapInPandas(learn, ROWS), BLOCK).ravel()
+        size = len(start.flat())
+        start.load(sums[:size] / sums[size])
     shared.unpersist()
     return LanguageModel(vocabulary, start, counts)
 
@@ -233,10 +254,10 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_co
         for frame in parts:
             ids = frame["id"].tolist()
             for start, group in batches(frame["text"].tolist()):
-                classes, place, listed, found = v.encode(group)
+                context, place, classes, listed, found = v.encode(group)
                 ends = np.flatnonzero(np.diff(place, append=place[-1] + CONTEXT + 1) > 1) + 1
                 starts = np.concatenate(([0], ends[:-1]))
-                term = network.log_probabilities(classes, place) / np.log(10) - class_mass[classes[place]] + seen
+                term = network.log_probabilities(context, place, classes) / np.log(10) - class_mass[classes] + seen
                 known = listed >= 0
                 count = np.where(known, v.log_count[listed], 0.0)
                 rare = np.flatnonzero(~known)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from wordtide.llm.components import connected_components
+from wordtide.llm.order import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -92,6 +93,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url_col: st
     the names of the new ones are replaced.
     """
     parts = pages.withColumns({"host": host(F.col(url_col)), "path": path(F.col(url_col))}).drop("rule", "verdict")
+    links = stored(links.select("source", "target"), "url-links")  # used several times, and often taken from whole pages
     edges = links.select(F.xxhash64("source").alias("u"), F.xxhash64("target").alias("v"))
     groups = connected_components(edges)
     # Aliases count whether or not they are pages of the table.

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROWS = "i int, sums array<double>"
+
 
 def usable(vector: Column, below: float = float("inf")) -> Column:
     """Whether a vector has entries, all of them numbers smaller than ``below`` in amount."""
@@ -27,13 +29,23 @@ def matrix(column: pa.Array, length: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(-1, length)
 
 
-def scatter(vectors: DataFrame, column: str, centre: np.ndarray, prepare=lambda x: x) -> np.ndarray:
-    """The sum over all vectors of ``v v^T``, where v is ``prepare(vector) - centre``.
+def sum_rows(rows: DataFrame, length: int) -> np.ndarray:
+    """The sum of all tasks' matrices, given as rows ``i`` and ``sums`` of ``length`` numbers; only the sum comes to the driver."""
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: dict[int, np.ndarray] = {}
+        for b in batches:
+            for i, row in zip(b.column(0).to_pylist(), matrix(b.column(1), length), strict=True):
+                rows[i] = rows.get(i, 0) + row
+        if rows:
+            yield pa.record_batch([pa.array(list(rows), pa.int32()), pa.array(list(rows.values()))], ["i", "sums"])
+
+    found = rows.repartition("i").mapInArrow(merged, ROWS).collect()
+    return np.array([r.sums for r in sorted(found, key=lambda r: r.i)]).reshape(-1, length)
 
-    Each task adds up its own vectors. The tasks' matrices are dealt by row and
-    added before the sum, whose size is the square of the vectors' length, comes
-    to the driver.
-    """
+
+def scatter(vectors: DataFrame, column: str, centre: np.ndarray, prepare=lambda x: x) -> np.ndarray:
+    """The sum over all vectors of ``v v^T``, where v is ``prepare(vector) - centre``; each task adds up its own vectors."""
     length = len(centre)
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,14 +55,4 @@ def scatter(vectors: DataFrame, column: str, centre: np.ndarray, prepare=lambda
             total += x.T @ x
         yield pa.record_batch([pa.array(range(length), pa.int32()), pa.array(list(total))], ["i", "sums"])
 
-    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: dict[int, np.ndarray] = {}
-        for b in batches:
-            for i, row in zip(b.column(0).to_pylist(), matrix(b.column(1), length), strict=True):
-                rows[i] = rows.get(i, 0) + row
-        if rows:
-            yield pa.record_batch([pa.array(list(rows), pa.int32()), pa.array(list(rows.values()))], ["i", "sums"])
-
-    schema = "i int, sums array<double>"
-    rows = vectors.select(column).mapInArrow(of_task, schema).repartition("i").mapInArrow(merged, schema).collect()
-    return np.array([r.sums for r in sorted(rows, key=lambda r: r.i)]).reshape(-1, length)
+    return sum_rows(vectors.select(column).mapInArrow(of_task, ROWS), length)
