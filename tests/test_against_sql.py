@@ -15,7 +15,7 @@ from wordtide.plans import replay_sql as R
 PAIRS = {
     "source_topics": W.SOURCE_TOPICS, "decode_payload": W.DECODE_PAYLOAD, "split_words": W.SPLIT_WORDS,
     "explode_words": W.EXPLODE_WORDS, "count_words": W.COUNT_WORDS, "word_totals": W.WORD_TOTALS,
-    "backfill_counts": W.BACKFILL_TIME_RANGE, "backfill_time_range": W.BACKFILL_TIME_RANGE,
+    "producer_erasure": W.PRODUCER_ERASURE, "backfill_counts": W.BACKFILL_TIME_RANGE, "backfill_time_range": W.BACKFILL_TIME_RANGE,
     "reject_invalid_rows": W.REJECT_INVALID_ROWS,
     "watermark_words": R.WATERMARK_WORDS, "update_changelog": R.UPDATE_CHANGELOG,
     "update_changelog_lagged_watermark": R.UPDATE_CHANGELOG_LAGGED_WATERMARK, "live_state": R.LIVE_STATE,

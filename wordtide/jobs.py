@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.text import word_rows
 from wordtide.operators import archive, bursts, delivery, offsets, records as recs, sinklog, sketches, vocabulary, words
 from wordtide.plans import forecast, replay
-from wordtide.sinks import counts
+from wordtide.sinks import counts, erasure
 from wordtide.sources import files
 from wordtide.session import fresh_dir
 from wordtide.sources.records import DEFAULT_TOPICS, first_landings, read_archive, subscribe
@@ -135,6 +135,22 @@ def backfill_time_range(spark: SparkSession, tables: str, count_table: str | Non
     return stored.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
 
 
+def producer_erasure(spark: SparkSession, tables: str, keys=(b"hub-0000-7c1e",), archive_table: str | None = None,
+                     count_table: str | None = None, topics=DEFAULT_TOPICS) -> DataFrame:
+    """Erase producers from an archive table and a count table; returns the counts that changed.
+
+    Tables that aren't given are first filled from the record archive, in new
+    folders under the checkpoint folder.
+    """
+    if archive_table is None:
+        archive_table = fresh_dir(spark, "archive-table")
+        erasure.write_archive(archive_records(spark, tables), archive_table)
+    if count_table is None:
+        count_table = fresh_dir(spark, "count-table")
+        counts.write_counts(count_words(spark, tables, topics), count_table)
+    return erasure.erase_producers(spark, keys, archive_table, count_table, topics)
+
+
 # --- sink shaping --------------------------------------------------------------------------------
 
 def to_records(spark: SparkSession, tables: str, topics=DEFAULT_TOPICS) -> DataFrame:

@@ -95,3 +95,12 @@ SELECT word, CASE WHEN n <= 2147483647 THEN CAST(n AS INTEGER) END AS word_count
             WHEN contains(word, chr(0)) THEN 'nul_character' END AS reason
 FROM counts
 """
+
+PRODUCER_ERASURE = SUBSCRIBED_WORDS + """
+, erased AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records WHERE "key" = 'hub-0000-7c1e'::BLOB)
+, counts AS (
+  SELECT word, "timestamp", count(*) AS old_count, count(*) - count(e."offset") AS new_count
+  FROM words LEFT JOIN erased e USING (topic, "partition", "offset") GROUP BY ALL
+)
+SELECT * FROM counts WHERE old_count <> new_count
+"""

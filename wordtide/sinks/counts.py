@@ -21,7 +21,7 @@ from wordtide.sizing import bounded_broadcast
 
 STORED = "word string, timestamp timestamp, word_count long, hour long, run long"
 
-def _hour(ts) -> F.Column:
+def hour_of(ts) -> F.Column:
     """Event hour as hours since 1970 UTC, the same in every session time zone."""
     return F.floor(F.unix_seconds(F.col(ts) if isinstance(ts, str) else ts) / 3600)
 
@@ -47,7 +47,7 @@ def write_counts(counts: DataFrame, table_dir: str, run: int | None = None, hour
     timestamp is still split across tasks by word.
     """
     rows = (counts.select("word", "timestamp", "word_count").repartitionByRange("timestamp", "word")
-            .withColumn("hour", _hour("timestamp")))
+            .withColumn("hour", hour_of("timestamp")))
     if hours:
         rows = rows.unionByName(counts.sparkSession.range(min(hours), max(hours) + 1).select(F.col("id").alias("hour"))
                                 .where(F.col("hour").isin(hours)), allowMissingColumns=True)
