@@ -181,6 +181,8 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2, w
         release_memory()
 
     def write(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_tokenizer.cache_clear()  # all texts are encoded, and the process's words only take memory from the index
+        release_memory()
         writer = _Writer(window, with_ids)
         names: list = []
         shard: list[np.ndarray] = []

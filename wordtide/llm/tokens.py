@@ -39,7 +39,7 @@ class WordTokenizer:
     words are kept between calls.
     """
 
-    def __init__(self, path: str, remember: int = 600_000):
+    def __init__(self, path: str, remember: int = 450_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a process per core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
