@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.llm.order import stored
 from wordtide.llm.text import batches, release_memory
 
 # Items with fewer words and fewer characters are ordinary phrases and can't show a leak.
@@ -119,7 +120,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, edit_rate: float = 0.06, max_i
 
     Up to ``edit_rate`` edits per character of an item are tolerated. Each
     automaton holds at most about ``max_items`` items; more are searched by
-    several automata one after the other. Null and empty texts hold no item,
+    several passes, each of which writes the documents. Null and empty texts hold no item,
     items without an id are left out, as are phrases of under five words and 25
     characters (a Chinese or Japanese one counts as three), and a column already
     named ``out`` is replaced.
@@ -128,12 +129,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, edit_rate: float = 0.06, max_i
     listed = (items.select(F.col(item_id_col).cast("long").alias("id"), F.col(item_text_col).alias("text"))
               .where("id IS NOT NULL AND text IS NOT NULL").distinct())
     groups = max(1, -(-listed.count() // max_items))
-    columns = []
     for g in range(groups):
         part = listed.where(F.pmod(F.xxhash64("id"), F.lit(groups)) == g).orderBy("id", "text")
         shared = spark.sparkContext.broadcast([(r.id, r.text) for r in part.toLocalIterator()])
-        columns.append(_searcher(shared, edit_rate)(F.col(text_col)))
-    return docs.withColumn(out, F.concat(*columns))
+        found = _searcher(shared, edit_rate)(F.col(text_col))
+        docs = docs.withColumn(out, F.concat(out, found) if g else found)
+        if groups > 1:  # one pass for each group, so that only its items are in memory
+            docs = stored(docs, "leaks")
+            shared.destroy()
+    return docs
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
