@@ -1,9 +1,12 @@
 """Frequent-word and distinct-word estimates against exact counts."""
 
 import random
-from collections import Counter
-
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
+from datetime import timedelta
 
+from wordtide import jobs
+from wordtide.operators import sketches
 from wordtide.operators.sketches import top_words
 
 
@@ -102,3 +105,35 @@ def test_distinct_per_minute_within_five_percent(spark):
            for r in distinct_words_per_minute(df).collect()}
     assert got.keys() == exact.keys()
     assert all(abs(got[m] - n) <= 0.05 * n for m, n in exact.items()), (got, exact)
+
+
+def test_delay_quantiles_from_stored_hours(spark, sf001, tmp_path):
+    """Any range of hours is answered from the sketches within their rank error."""
+    jobs.arrival_delay_quantiles(spark, sf001, str(tmp_path / "s"))
+    stored = spark.read.parquet(str(tmp_path / "s"))
+    delays = defaultdict(list)
+    first = {}
+    for r in jobs.archive_records(spark, sf001).select("topic", "partition", "offset", "landed_at", "timestamp").collect():
+        first[r[:3]] = min(first.get(r[:3], r[3:]), r[3:])
+    for (topic, *_), (landed, sent) in first.items():
+        delays[topic, landed.replace(minute=0, second=0, microsecond=0)].append(round((landed - sent).total_seconds() * 1000))
+    hours = sorted({h for _, h in delays})
+    for some in (hours, hours[1:3]):
+        found = sketches.delay_quantiles(stored.where(stored.hour.isin(some)), (0.1, 0.5, 0.99)).collect()
+        for r in found:
+            own = sorted(d for (t, h), ds in delays.items() if t == r.topic and h in some for d in ds)
+            low, high = bisect_left(own, r.delay_ms) / len(own), bisect_right(own, r.delay_ms) / len(own)
+            assert r.records == len(own) and low - 0.01 <= r.quantile <= high + 0.01
+        assert len(found) == 3 * len({t for t, h in delays if h in some})
+
+
+def test_vocabulary_overlap_near_exact_sets(spark, sf001):
+    words = defaultdict(set)
+    for r in jobs.explode_words(spark, sf001).select("word", "timestamp").distinct().collect():
+        words[r.timestamp.replace(minute=0, second=0, microsecond=0)].add(r.word)
+    found = jobs.vocabulary_overlap(spark, sf001).collect()
+    assert {r.hour for r in found} == {h for h in words if h - timedelta(hours=1) in words}
+    for r in found:
+        now, before = words[r.hour], words[r.hour - timedelta(hours=1)]
+        exact = (len(now), len(now & before), len(now - before), len(before - now))
+        assert all(abs(a - b) <= 0.03 * len(now | before) for a, b in zip((r.words, r.shared, r.new, r.gone), exact, strict=True))

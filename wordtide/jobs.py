@@ -185,6 +185,22 @@ def approx_distinct_words_per_minute(spark: SparkSession, tables: str, topics=DE
     return sketches.distinct_words_per_minute(words.words_of(subscribed(spark, tables, topics)))
 
 
+def arrival_delay_quantiles(spark: SparkSession, tables: str, sketches_dir: str | None = None, quantiles=sketches.QUANTILES) -> DataFrame:
+    """Per topic, the delay between timestamp and landing that given shares of the records stay within.
+
+    Hourly sketches are stored in ``sketches_dir`` (a new folder under the
+    checkpoint folder by default), from which any range of hours can be answered later.
+    """
+    sketches_dir = sketches_dir or fresh_dir(spark, "delay-sketches")
+    sketches.delay_sketches(archive_records(spark, tables)).write.mode("append").parquet(sketches_dir)
+    return sketches.delay_quantiles(spark.read.parquet(sketches_dir), quantiles)
+
+
+def vocabulary_overlap(spark: SparkSession, tables: str, topics=DEFAULT_TOPICS) -> DataFrame:
+    """For each hour, how many of its words the hour before had, how many are new, and how many are gone."""
+    return sketches.vocabulary_overlap(words.words_of(subscribed(spark, tables, topics)))
+
+
 # --- archive health ------------------------------------------------------------------------------
 
 def archive_duplicate_report(spark: SparkSession, tables: str) -> DataFrame:
