@@ -152,11 +152,14 @@ class LogBilinear:
             at += p.size
 
     def hidden(self, context: np.ndarray, place: np.ndarray) -> np.ndarray:
-        return sum(self.context[context[place - i - 1]] * self.position[i] for i in range(CONTEXT))
+        total = self.context[context[place - 1]] * self.position[0]
+        for i in range(1, CONTEXT):
+            total += self.context[context[place - i - 1]] * self.position[i]
+        return total
 
     def learn(self, context: np.ndarray, place: np.ndarray, classes: np.ndarray, rng: np.random.Generator) -> None:
         """One noise-contrastive step per ``BATCH`` tokens; the noise draws are shared within a step."""
-        columns = np.arange(DIMENSIONS)
+        columns, number = np.arange(DIMENSIONS), np.zeros(len(self.context), np.int64)
         for start in range(0, len(place), BATCH):
             at = place[start:start + BATCH]
             target, n = classes[start:start + BATCH], len(at)
@@ -176,8 +179,9 @@ class LogBilinear:
             before = [context[at - i - 1] for i in range(CONTEXT)]
             position = np.array([np.einsum("ij,ij->j", self.context[b], back) for b in before])
             # Only the vectors in use change, so a step costs the same however many there are.
-            used, where = np.unique(np.concatenate(before), return_inverse=True)
-            vectors = gather(where, np.concatenate([self.position[i] * back for i in range(CONTEXT)]), len(used))
+            used = np.flatnonzero(np.bincount(np.concatenate(before), minlength=len(number)))
+            number[used] = np.arange(len(used))
+            vectors = sum(gather(number[b], self.position[i] * back, len(used)) for i, b in enumerate(before))
             for p, s, g, rows in zip(self.parameters(), self.squares, (vectors, position, output, bias), (used, ..., ..., ...), strict=True):
                 g = (g / n).astype(np.float32) * 100
                 s[rows] += g * g
