@@ -40,6 +40,7 @@ WORD_CLASSES, ENDING_CLASSES = 192, 62
 LISTED_SHARE = 1 / 2_000_000
 END = b""
 NOISE, BATCH, RATE = 64, 2048, 0.1
+SCORED = 512  # tokens whose scores for all classes fit a core's own cache
 OWN_COUNT = 200  # a rarer word has its class's context vector
 TASK_TOKENS = 1_000_000  # a training task reads about as many or more
 BLOCK = 1024  # parameters sent as one row
@@ -166,8 +167,13 @@ class LogBilinear:
             noise = rng.choice(len(self.share), NOISE, p=self.share / self.share.sum(dtype=np.float64))
             hidden = self.hidden(context, at)
             true = np.einsum("ij,ij->i", hidden, self.output[target]) + self.bias[target] - np.log(NOISE * self.share[target])
-            false = hidden @ self.output[noise].T + (self.bias[noise] - np.log(NOISE * self.share[noise]))
-            up, down = 1 / (1 + np.exp(true)), -1 / (1 + np.exp(-false))
+            # In place and with rows that lie together, as these are the step's largest arrays.
+            down = hidden @ np.ascontiguousarray(self.output[noise].T)
+            down += self.bias[noise] - np.log(NOISE * self.share[noise])
+            np.exp(np.negative(down, out=down), out=down)
+            down += 1
+            np.divide(-1, down, out=down)
+            up = 1 / (1 + np.exp(true))
             back = up[:, None] * self.output[target] + down @ self.output[noise]
 
             def gather(index: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
@@ -191,15 +197,17 @@ class LogBilinear:
         """Natural log-probability of each token's class, normalised over all classes."""
         out = np.empty(len(place), np.float32)
         weights, bias = np.ascontiguousarray(self.output.T), self.bias
-        for start in range(0, len(place), BATCH):
-            at = place[start:start + BATCH]
-            scores = self.hidden(context, at) @ weights
-            scores += bias
-            true = scores[np.arange(len(at)), classes[start:start + BATCH]]
-            top = scores.max(axis=1, keepdims=True)
-            scores -= top
-            np.exp(scores, out=scores)
-            out[start:start + BATCH] = true - top[:, 0] - np.log(scores.sum(axis=1))
+        scores = np.empty((SCORED, len(bias)), np.float32)
+        for start in range(0, len(place), SCORED):
+            at, own = place[start:start + SCORED], classes[start:start + SCORED]
+            some = np.matmul(self.hidden(context, at), weights, out=scores[:len(at)])
+            some += bias
+            true, top = some[np.arange(len(at)), own], 0
+            if some.max(initial=0) > 60 or true.min(initial=0) < -60:  # exponentials might leave the range of single precision
+                top = some.max(axis=1)
+                some -= top[:, None]
+            np.exp(some, out=some)
+            out[start:start + SCORED] = true - top - np.log(some.sum(axis=1))
         return out
 
 
