@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import DOCS, odd_documents, prose
+from wordtide.llm import ngram_join
 from wordtide.llm.components import connected_components
 from wordtide.llm.ngram_join import drop_near_duplicates, near_duplicates, runs_for, similar_texts
 
@@ -53,6 +54,19 @@ def test_links_hold_the_exact_similarity_and_grow_with_the_texts(spark, texts):
     assert len(links) < 2 * runs_for(0.8, 0.99) * len(by_key)
 
 
+@pytest.mark.parametrize("block", [512, 30])
+def test_every_link_of_a_large_group_counts(spark, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
+    base = prose(40, 200)
+    rng = random.Random(7)
+    near = [edited(base, *rng.sample(range(5, 195, 6), rng.choice([1, 3, 5])), word=f"new{i}") for i in range(150)]
+    sets = [shingles(t) for t in near]
+    links = [[j for j in range(150) if j != i and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])] for i in range(150)]
+    assert min(map(len, links)) < 100 < max(map(len, links))
+    found = near_duplicates(spark.createDataFrame([*enumerate(near), (150, near[0])], DOCS)).collect()
+    assert {r.doc_id: r.n_links for r in found} == {**dict(enumerate(map(len, links))), 150: len(links[0])}
+
+
 def test_successive_revisions_stay_in_one_class(spark):
     rows = []
     for family in range(300):

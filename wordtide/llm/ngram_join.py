@@ -12,11 +12,10 @@ passage that a third of all texts share only deepens their paths. Texts that are
 still crowded at the last level meet anew by the values of their embeddings that
 fewest of them share: two texts that agree in ``a`` of ``n`` coordinates have one
 in common among the ``n - a + 1`` rarest of each, whatever else they share with
-all others. Only values that many texts hold even there leave large groups; they
-are dealt into blocks that all hold the group's first text. The blocks' most
-central texts then name the group's hub, usually the original of its copies, and
-every text of the group is linked to it. Candidate links are checked on the
-complete shingle sets.
+all others. Texts that many hold even there are dealt into blocks, and each pair of
+blocks that may hold a link is compared once, in full: their links are counted
+where they are found, and only those leave a task that connect the same texts.
+All links are checked on the complete shingle sets.
 """
 
 from __future__ import annotations
@@ -38,6 +37,10 @@ COORDINATES = 64
 DEPTH = 3
 # A link is checked if the embeddings agree to the threshold less three standard errors.
 SLACK = 3.0
+# Crowded texts compared as one side of a pair of blocks, and the bytes of their shingle sets.
+BLOCK, BLOCK_BYTES = 512, 4 << 20
+# Shingles counted at a time in such a comparison.
+COLUMNS = 4096
 
 
 def runs_for(threshold: float, recall: float) -> int:
@@ -74,19 +77,6 @@ def _embedder(width: int, runs: int):
     return F.pandas_udf(embed, "sketch binary, paths array<bigint>")
 
 
-def _spanning_tree(share: np.ndarray) -> np.ndarray:
-    """Which pairs form a maximum spanning tree of a symmetric matrix, by Prim's algorithm."""
-    tree, outside = np.zeros(share.shape, bool), np.ones(len(share), bool)
-    best, source, last = np.full(len(share), -np.inf), np.zeros(len(share), np.int64), 0
-    for _ in range(len(share) - 1):
-        outside[last] = False
-        closer = share[last] > best
-        best[closer], source[closer] = share[last, closer], last
-        last = int(np.where(outside, best, -np.inf).argmax())
-        tree[last, source[last]] = tree[source[last], last] = True
-    return tree
-
-
 def least_agreement(threshold: float) -> float:
     """The share of equal coordinates from which a link is checked."""
     return threshold - SLACK * math.sqrt(threshold * (1 - threshold) / COORDINATES)
@@ -95,35 +85,25 @@ def least_agreement(threshold: float) -> float:
 def _comparer(threshold: float):
     least_share = least_agreement(threshold)
 
-    def links(members: pd.Series, crowded: pd.Series) -> pd.DataFrame:
-        """Per bucket, its most central text and all links that pass the filter.
-
-        A part of a crowded group gives those to its first text and those of a
-        maximum spanning forest, which connect whatever all links would connect.
-        """
+    def links(members: pd.Series) -> pd.Series:
+        """All links of each bucket that pass the filter."""
         out = []
-        for group, part in zip(members, crowded, strict=True):
+        for group in members:
             group = sorted({m["key"]: m["sketch"] for m in group}.items())
             ids = [k for k, _ in group]
             sketch = np.frombuffer(b"".join(s for _, s in group), np.uint32).reshape(len(ids), COORDINATES)
             share = np.stack([(sketch == s).mean(axis=1) for s in sketch])
-            np.fill_diagonal(share, -1)
-            near = np.triu(share >= least_share)
-            if part:
-                near[1:] &= _spanning_tree(share)[1:]
-            found = np.argwhere(near).tolist()
-            closeness = share.mean(axis=1)
-            center = int(closeness.argmax())
-            out.append(([{"u": ids[i], "v": ids[j]} for i, j in found], ids[center], closeness[center]))
-        return pd.DataFrame(out, columns=["links", "center", "closeness"])
+            found = np.argwhere(np.triu(share >= least_share, 1)).tolist()
+            out.append([{"u": ids[i], "v": ids[j]} for i, j in found])
+        return pd.Series(out)
 
-    return F.pandas_udf(links, "links array<struct<u:bigint,v:bigint>>, center bigint, closeness double")
+    return F.pandas_udf(links, "array<struct<u:bigint,v:bigint>>")
 
 
 def _shared(rows: DataFrame, level: str) -> DataFrame:
-    """The rows whose path at ``level`` holds other texts too, with their number and first text."""
-    sizes = rows.groupBy(level).agg(F.count("*").alias("size"), F.min("key").alias("head")).where("size > 1")
-    return rows.drop("size", "head").join(sizes, level)
+    """The rows whose path at ``level`` holds other texts too, with their number."""
+    sizes = rows.groupBy(level).agg(F.count("*").alias("size")).where("size > 1")
+    return rows.drop("size").join(sizes, level)
 
 
 def _rarest(sketches: DataFrame, threshold: float) -> DataFrame:
@@ -140,22 +120,94 @@ def _rarest(sketches: DataFrame, threshold: float) -> DataFrame:
 
 
 def _buckets(paths: DataFrame, sketches: DataFrame, threshold: float, bucket: int) -> tuple[DataFrame, DataFrame]:
-    """``bucket``, ``key``: texts to compare with one another, at most about twice ``bucket`` in each.
+    """``bucket``, ``key``: texts to compare with one another, at most ``bucket`` in each.
 
-    The second table names the large ``group`` of every row that was dealt into blocks.
+    The second table holds the larger groups: ``rare``, ``key`` and their ``size``.
     """
     first = _shared(paths, "p1").checkpoint()
     second = _shared(first.where(F.col("size") > bucket), "p2").checkpoint()
     third = _shared(second.where(F.col("size") > bucket), "p3").checkpoint()
     crowded = third.where(F.col("size") > bucket).select("key").distinct()
     fourth = _shared(_rarest(sketches.join(crowded, "key", "left_semi"), threshold), "rare").checkpoint()
-    ends = [rows.where(F.col("size") <= bucket).select(F.col(p).alias("bucket"), "key", F.lit(False).alias("crowded"))
+    ends = [rows.where(F.col("size") <= bucket).select(F.col(p).alias("bucket"), "key")
             for rows, p in ((first, "p1"), (second, "p2"), (third, "p3"), (fourth, "rare"))]
-    rest = fourth.where(F.col("size") > bucket).withColumn(
-        "bucket", F.xxhash64("rare", F.pmod(F.xxhash64("key", "rare"), F.ceil(F.col("size") / bucket))))
-    heads = rest.select("bucket", F.col("head").alias("key")).distinct()
-    blocks = rest.select("bucket", "key").unionByName(heads).withColumn("crowded", F.lit(True))
-    return reduce(DataFrame.unionByName, [*ends, blocks]), rest.select(F.col("rare").alias("group"), "bucket", "key")
+    return reduce(DataFrame.unionByName, ends), fourth.where(F.col("size") > bucket)
+
+
+def _blocks(crowded: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each crowded text with its set and ``block``, and the pairs of blocks (``a`` <= ``b``) that share a group.
+
+    A text lies in one block only, with others of its largest group, so two texts
+    meet once however many groups they share.
+    """
+    homes = crowded.groupBy("key").agg(F.max(F.struct("size", "rare")).alias("home")).select("key", "home.rare").join(sets, "key")
+    parts = homes.groupBy("rare").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK, F.sum(F.octet_length("s")) / BLOCK_BYTES)).alias("parts"))
+    placed = homes.join(parts, "rare").select(
+        "key", "s", F.xxhash64("rare", F.pmod(F.xxhash64("key", "rare"), "parts")).alias("block")).checkpoint()
+    met = crowded.select("rare", "key").join(placed.select("key", "block"), "key").select("rare", "block").distinct()
+    pairs = (met.withColumnRenamed("block", "a").join(met.withColumnRenamed("block", "b"), "rare")
+             .where("a <= b").select("a", "b").distinct().checkpoint())
+    return placed, pairs
+
+
+def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of ``left`` shares with each of ``right``; only values of both sides are counted."""
+    def cells(sets, shared):
+        values, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        held = np.isin(values, shared)
+        columns, rows = np.searchsorted(shared, values[held]), rows[held]
+        order = np.argsort(columns, kind="stable")
+        return rows[order], columns[order]
+
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    sides, both = [(len(s), *cells(s, shared)) for s in (left, right)], np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(shared), COLUMNS):
+        holds = []
+        for n, rows, columns in sides:
+            i, j = np.searchsorted(columns, (start, start + COLUMNS))
+            held = np.zeros((n, min(COLUMNS, len(shared) - start)), np.float32)
+            held[rows[i:j], columns[i:j] - start] = 1
+            holds.append(held)
+        both += holds[0] @ holds[1].T
+    return both.astype(float)
+
+
+def _forest(near: np.ndarray) -> list[tuple[int, int]]:
+    """Links of a symmetric matrix that connect what all its links connect."""
+    out, new = [], near.any(axis=1)
+    while new.any():
+        reached = np.array([new.argmax()])
+        while len(reached):
+            new[reached] = False
+            ahead = np.flatnonzero(near[reached].any(axis=0) & new)
+            out += zip(reached[near[np.ix_(reached, ahead)].argmax(axis=0)].tolist() if len(ahead) else [], ahead.tolist(), strict=True)
+            reached = ahead
+    return out
+
+
+def _block_links(threshold: float):
+    def links(pair: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        """Per text the number of its links between two blocks (``v`` null), and links that connect the same texts."""
+        rows = rows.sort_values(["block", "key"])
+        keys, n = rows["key"].tolist(), int((rows["block"] == pair[0]).sum())
+        sets = [np.frombuffer(s, np.uint32) for s in rows["s"]]
+        sizes, similar = np.array([len(s) for s in sets]), np.zeros((len(sets), len(sets)))
+        one, two = (slice(0, n), slice(n, None)) if pair[0] != pair[1] else (slice(None), slice(None))
+        both = _overlaps(sets[one], sets[two])
+        similar[one, two] = both / (sizes[one, None] + sizes[None, two] - both)
+        similar = np.maximum(similar, similar.T)
+        np.fill_diagonal(similar, 0)
+        near = similar >= threshold
+        counts, forest = near.sum(axis=1), _forest(near)
+        linked = np.flatnonzero(counts).tolist()
+        return pd.DataFrame({  # built by column: keys among nulls would lose their last digits as floats
+            "u": [keys[i] for i in linked] + [min(keys[i], keys[j]) for i, j in forest],
+            "v": pd.array([None] * len(linked) + [max(keys[i], keys[j]) for i, j in forest], "Int64"),
+            "similarity": [None] * len(linked) + [similar[i, j] for i, j in forest],
+            "n_links": [int(counts[i]) for i in linked] + [0] * len(forest)})
+
+    return links
 
 
 @F.pandas_udf(DoubleType())
@@ -180,14 +232,8 @@ def _shingle_set(width: int):
     return F.pandas_udf(sets, "binary")
 
 
-def similar_texts(texts: DataFrame, threshold: float = 0.8, width: int = 5, recall: float = 0.99,
-                  bucket: int = 48) -> DataFrame:
-    """``u``, ``v``, ``similarity``: checked links between distinct texts (columns ``key``, ``text``).
-
-    All links within a bucket are returned. In a group that stays larger, a text
-    is linked to the group's first text and hub and along a spanning tree of its
-    part, not to all others of the group, so links grow with the texts.
-    """
+def _linked(texts: DataFrame, threshold: float, width: int, recall: float, bucket: int) -> tuple[DataFrame, DataFrame]:
+    """Links that connect all similar texts (``u``, ``v``, ``similarity``), and of each linked text how many it has (``key``, ``n_links``)."""
     runs = runs_for(threshold, recall)
     embedded = (texts.select("key", _embedder(width, runs)("text").alias("e"))
                 .select("key", "e.*").where("sketch IS NOT NULL").dropDuplicates(["key"]).checkpoint())
@@ -197,29 +243,46 @@ def similar_texts(texts: DataFrame, threshold: float = 0.8, width: int = 5, reca
     )).alias("p")).select("key", "p.*")
     buckets, crowded = _buckets(paths, embedded.select("key", "sketch"), threshold, bucket)
     together = (buckets.join(embedded.select("key", "sketch"), "key")
-                .groupBy("bucket").agg(F.collect_list(F.struct("key", "sketch")).alias("members"), F.max("crowded").alias("crowded")))
-    compared = together.select("bucket", _comparer(threshold)("members", "crowded").alias("c")).select("bucket", "c.*").checkpoint()
-    hubs = (crowded.select("group", "bucket").distinct().join(compared, "bucket")
-            .groupBy("group").agg(F.max(F.struct("closeness", "center")).alias("hub")))
-    to_hub = (crowded.join(hubs, "group").where(F.col("key") != F.col("hub.center"))
-              .select(F.least("key", "hub.center").alias("u"), F.greatest("key", "hub.center").alias("v")))
-    links = compared.select(F.inline("links")).unionByName(to_hub).distinct().checkpoint()
-    linked = links.select(F.explode(F.array("u", "v")).alias("key")).distinct()
+                .groupBy("bucket").agg(F.collect_list(F.struct("key", "sketch")).alias("members")))
+    links = together.select(F.inline(_comparer(threshold)("members"))).distinct().checkpoint()
+    linked = links.select(F.explode(F.array("u", "v")).alias("key")).unionByName(crowded.select("key")).distinct()
     # Copies are dropped before the join, so that a frequent text leaves each task once.
     sets = (texts.dropDuplicates(["key"]).join(linked, "key", "left_semi")
             .select("key", _shingle_set(width)("text").alias("s")).checkpoint())
-    return (links.join(sets.select(F.col("key").alias("u"), F.col("s").alias("a")), "u")
-            .join(sets.select(F.col("key").alias("v"), F.col("s").alias("b")), "v")
-            .select("u", "v", _jaccard("a", "b").alias("similarity")).where(F.col("similarity") >= threshold))
+
+    placed, pairs = _blocks(crowded, sets)
+    in_blocks = (pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block")).join(placed, "block")
+                 .groupBy("a", "b").applyInPandas(_block_links(threshold), "u long, v long, similarity double, n_links long").checkpoint())
+    # What two blocks have counted is not counted again.
+    at = [placed.select(F.col("key").alias(end), F.col("block").alias(f"{end}_block")) for end in ("u", "v")]
+    apart = (links.join(at[0], "u", "left").join(at[1], "v", "left").join(
+        pairs, (F.least("u_block", "v_block") == F.col("a")) & (F.greatest("u_block", "v_block") == F.col("b"))
+        & F.col("u_block").isNotNull() & F.col("v_block").isNotNull(), "left_anti").select("u", "v"))
+    checked = (apart.join(sets.select(F.col("key").alias("u"), F.col("s").alias("a")), "u")
+               .join(sets.select(F.col("key").alias("v"), F.col("s").alias("b")), "v")
+               .select("u", "v", _jaccard("a", "b").alias("similarity")).where(F.col("similarity") >= threshold).checkpoint())
+    counts = (checked.select(F.explode(F.array("u", "v")).alias("key"), F.lit(1).cast("long").alias("n_links"))
+              .unionByName(in_blocks.where("v IS NULL").select(F.col("u").alias("key"), "n_links"))
+              .groupBy("key").agg(F.sum("n_links").alias("n_links")))
+    return checked.unionByName(in_blocks.where("v IS NOT NULL").drop("n_links")), counts
+
+
+def similar_texts(texts: DataFrame, threshold: float = 0.8, width: int = 5, recall: float = 0.99,
+                  bucket: int = 48) -> DataFrame:
+    """``u``, ``v``, ``similarity``: checked links between distinct texts (columns ``key``, ``text``).
+
+    Where more than ``bucket`` texts are alike, only links are returned that
+    connect the same texts as all would, so links grow with the texts.
+    """
+    return _linked(texts, threshold, width, recall, bucket)[0]
 
 
-def _classified(docs: DataFrame, threshold: float, width: int, recall: float, id_col: str, text_col: str) -> DataFrame:
+def _classified(docs: DataFrame, threshold: float, width: int, recall: float, id_col: str, text_col: str, bucket: int = 48) -> DataFrame:
     """Per row its id and text key, with the class's first row (``head``: id and key) and the text's counts."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("key"), text.alias("text"))
-    links = similar_texts(keyed.select("key", "text"), threshold, width, recall).checkpoint()
+    links, degree = _linked(keyed.select("key", "text"), threshold, width, recall, bucket)
     classes = connected_components(links.select("u", "v"))
-    degree = links.select(F.explode(F.array("u", "v")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links"))
     ids = keyed.select("id", "key").checkpoint()
     texts = (ids.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("n_copies"))
              .join(classes.withColumnRenamed("node", "key"), "key", "left").join(degree, "key", "left")
