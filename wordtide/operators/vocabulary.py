@@ -38,6 +38,9 @@ def spelling_variants(counts: DataFrame) -> DataFrame:
     what is left without one character, so each is compared only with its
     possible variants; only the pairs found fetch their texts, which are then
     compared in full. Words of any length cost as much as they are long.
+
+    All joins are merge joins: Spark takes the exploded hashes for as small as the
+    words they come from, and would send them whole to the driver to broadcast them.
     """
     spark, path = counts.sparkSession, fresh_dir(counts.sparkSession, "vocabulary")
     counts.select("word", "occurrences", F.xxhash64("word").alias("id")).write.parquet(path)
@@ -47,10 +50,10 @@ def spelling_variants(counts: DataFrame) -> DataFrame:
     whole = gaps.where("at = length").select("h", F.col("id").alias("other"))
     gaps = gaps.where("at < length")
     twins = gaps.select("length", "at", "h", F.col("id").alias("other"))
-    pairs = (gaps.select("id", "h").distinct().join(whole, "h").select("id", "other")
-             .unionByName(gaps.join(twins, ["length", "at", "h"]).where("id < other").select("id", "other")).distinct())
+    pairs = (gaps.select("id", "h").distinct().join(whole.hint("merge"), "h").select("id", "other")
+             .unionByName(gaps.join(twins.hint("merge"), ["length", "at", "h"]).where("id < other").select("id", "other")).distinct())
     one, two = F.struct("word", "occurrences").alias("one"), F.struct("word", "occurrences").alias("two")
-    found = (pairs.join(words.select("id", one), "id").join(words.select(F.col("id").alias("other"), two), "other")
+    found = (pairs.join(words.select("id", one).hint("merge"), "id").join(words.select(F.col("id").alias("other"), two).hint("merge"), "other")
              .where(F.levenshtein("one.word", "two.word", 1) == 1))
     first = (F.col("one.occurrences") > F.col("two.occurrences")) | (
         (F.col("one.occurrences") == F.col("two.occurrences")) & (F.col("one.word") < F.col("two.word")))
