@@ -44,6 +44,11 @@ def test_best_runs_equal_every_choice(seed):
     assert all(a[1] < b[0] for a, b in zip(runs, runs[1:], strict=False))
 
 
+def test_minutes_pass_by_without_being_gathered():
+    minutes = ((i, float(i), i + 1.0, 20 if 3 <= i <= 5 else 1) for i in range(10))
+    assert [r[:3] for r in best_runs(minutes, 5.0)] == [(3, 5, 60)]
+
+
 def test_bursts_of_words(spark):
     rng = random.Random(3)
     said = [("calm", m) for m in range(60) for _ in range(10)] + [("news", m) for m in (20, 21, 23) for _ in range(9)] + [("news", 50), ("rare", 5)]

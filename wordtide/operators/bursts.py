@@ -4,43 +4,48 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.sizing import bounded_broadcast
 
-RUN = "array<struct<first_at:long,last_at:long,occurrences:long,expected:double,score:double>>"
+RUN = "word string, first_at long, last_at long, occurrences long, expected double, score double"
+# Bursts handed back at a time.
+ROWS = 10_000
 
 
-def best_runs(series: list[tuple[int, float, float, int]], penalty: float) -> list[tuple[int, int, int, float, float]]:
+def best_runs(series: Iterable[tuple[int, float, float, int]], penalty: float) -> list[tuple[int, int, int, float, float]]:
     """The disjoint runs with the largest total score less ``penalty`` each, on a tie those with the fewest minutes.
 
     ``series`` has, for each minute with the word and in order, the minute's number
     among all minutes, the occurrences expected before it and up to its end, and
     its occurrences. Runs begin and end at such minutes, as others only cost. One
-    pass keeps the best choice with and without an open run.
+    pass keeps the best choice with and without an open run, and no minutes.
     """
-    closed, opened = (0.0, 0, None), None  # total, minus the minutes used, chain of (first, last) indices
-    start = 0
-    for i, (at, before, after, n) in enumerate(series):
+    closed, opened = (0.0, 0, None), None  # total, minus the minutes used, chain of runs
+    start, last_at, last_after, upto = None, 0, 0.0, 0
+    for at, before, after, n in series:
         gain = n * math.log(2) - (after - before)
         fresh = (closed[0] - penalty + gain, closed[1] - 1, closed[2])
         if opened is not None:
-            skipped = at - series[i - 1][0]
-            longer = (opened[0] - (before - series[i - 1][2]) + gain, opened[1] - skipped, opened[2])
+            longer = (opened[0] - (before - last_after) + gain, opened[1] - (at - last_at), opened[2])
         if opened is None or fresh[:2] > longer[:2]:
-            opened, start = fresh, i
+            opened, start = fresh, (at, before, upto)
         else:
             opened = longer
+        last_at, last_after, upto = at, after, upto + n
         if opened[:2] > closed[:2]:
-            closed = (opened[0], opened[1], (opened[2], start, i))
+            closed = (opened[0], opened[1], (opened[2], start, (at, after, upto)))
     runs, chain = [], closed[2]
     while chain is not None:
-        chain, first, last = chain
-        n, expected = sum(s[3] for s in series[first:last + 1]), series[last][2] - series[first][1]
-        runs.append((series[first][0], series[last][0], n, expected, n * math.log(2) - expected))
+        chain, (first, before, earlier), (last, after, upto) = chain
+        n, expected = upto - earlier, after - before
+        runs.append((first, last, n, expected, n * math.log(2) - expected))
     return runs[::-1]
 
 
@@ -50,8 +55,8 @@ def word_bursts(words: DataFrame, penalty: float = 5.0) -> DataFrame:
     A minute's score is the occurrences times ln 2 less those expected from the
     word's total and the minute's share of all words. Minutes without any words are
     left out. A burst needs more than ``penalty`` / ln 2 occurrences, so all rarer
-    words are dropped before their minutes are gathered; a word's minutes are one
-    short row each, however often it occurs.
+    words are dropped before their minutes are sorted; a word's minutes are one
+    short row each, however often it occurs, and pass by without being gathered.
     """
     minute = F.floor(F.unix_seconds("timestamp") / 60)
     counts = words.groupBy("word", minute.alias("minute")).agg(F.count(F.lit(1)).alias("n"))
@@ -62,22 +67,24 @@ def word_bursts(words: DataFrame, penalty: float = 5.0) -> DataFrame:
         F.sum("all").over(Window.partitionBy()).alias("total")))
     often = counts.groupBy("word").agg(F.sum("n").alias("occurrences")).where(F.col("occurrences") * math.log(2) > penalty)
     share = F.col("occurrences") / F.col("total")
-    series = (counts.join(often, "word").join(minutes, "minute").groupBy("word")
-              .agg(F.array_sort(F.collect_list(F.struct(
-                  F.col("at").cast("long").alias("at"), ((F.col("upto") - F.col("all")) * share).alias("before"),
-                  (F.col("upto") * share).alias("after"), "n", "minute"))).alias("series")))
-
-    @F.pandas_udf(RUN)
-    def runs(column: pd.Series) -> pd.Series:
-        def of_word(minutes):
-            known = {m["at"]: m["minute"] for m in minutes}
-            found = best_runs([(m["at"], m["before"], m["after"], m["n"]) for m in minutes], penalty)
-            return [(known[first], known[last], *rest) for first, last, *rest in found]
-        return column.map(of_word)
-
-    return (series.select("word", F.inline(runs("series")))
-            .select("word", F.timestamp_seconds(F.col("first_at") * 60).alias("first_minute"),
-                    F.timestamp_seconds(F.col("last_at") * 60).alias("last_minute"), "occurrences", "expected", "score"))
+    series = (counts.join(often, "word").join(minutes, "minute")
+              .select("word", F.col("at").cast("long").alias("at"), ((F.col("upto") - F.col("all")) * share).alias("before"),
+                      (F.col("upto") * share).alias("after"), "n")
+              .repartition("word").sortWithinPartitions("word", "at"))
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+        schema = pa.schema([("word", pa.string()), *((c, pa.int64()) for c in ("first_at", "last_at", "occurrences")),
+                            ("expected", pa.float64()), ("score", pa.float64())])
+        found = ((word, *run) for word, of_word in groupby(rows, itemgetter(0)) for run in best_runs((row[1:] for row in of_word), penalty))
+        while some := list(islice(found, ROWS)):
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, run, strict=True)) for run in some], schema=schema)
+
+    def time_of(at: str, name: str) -> DataFrame:
+        return minutes.select(F.col("at").cast("long").alias(at), F.timestamp_seconds(F.col("minute") * 60).alias(name))
+
+    return (series.mapInArrow(runs, RUN).join(time_of("first_at", "first_minute"), "first_at").join(time_of("last_at", "last_minute"), "last_at")
+            .select("word", "first_minute", "last_minute", "occurrences", "expected", "score"))
 
 
 def producer_sessions(records: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
