@@ -155,6 +155,14 @@ def test_archive_merge_with_many_partitions_and_numeric_topics(spark, tmp_path):
     assert stored.count() == 3000 and {r.topic for r in stored.select("topic").distinct().collect()} == {"007"}
 
 
+def test_a_small_landing_adds_one_file_a_topic(spark, tmp_path):
+    from wordtide.streaming.archive_merge import LandingMerge, read_record_table
+
+    rows = [(t, i % 4, i, None, b"a", inputs.at(i), 0, inputs.landing(0)) for t in ("t", "u") for i in range(200)]
+    LandingMerge(f"{tmp_path}/table")(inputs.archive_df(spark, rows), 0)
+    assert len(read_record_table(spark, f"{tmp_path}/table").inputFiles()) == 2
+
+
 def test_group_settings_and_their_defaults(spark):
     from wordtide.streaming.service import GroupSettings, group_settings
 

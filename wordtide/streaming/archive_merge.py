@@ -9,7 +9,9 @@ nothing.
 
 The lookup of stored identities reads only the batch's topic folders and, by
 Parquet statistics, only row groups whose offsets overlap the batch's, and then
-keeps what lies within the batch's offsets in its own topic partition.
+keeps what lies within the batch's offsets in its own topic partition. A batch adds
+as few files as its rows need, however many tasks merge it, so that the table stays
+quick to list and read after many landings.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from wordtide.schemas import ARCHIVED_RECORD, RECORD_KEY
 from wordtide.sizing import bounded_broadcast
 
 COLUMNS = [f.name for f in ARCHIVED_RECORD]
+ROWS_PER_TASK = 250_000
 
 
 @dataclass
@@ -36,7 +39,8 @@ class LandingMerge:
         w = Window.partitionBy(*RECORD_KEY).orderBy("landed_at")
         first = batch.withColumn("_copy", F.row_number().over(w)).where("_copy = 1").drop("_copy").persist()
         try:
-            if first.isEmpty():
+            rows = first.count()
+            if not rows:
                 return
             bounds = first.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
             reach = bounds.agg(F.collect_set("topic").alias("topics"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
@@ -50,7 +54,7 @@ class LandingMerge:
                 near = stored.where(F.col("topic").isin(reach.topics) & F.col("offset").between(reach.lo, reach.hi))
                 near = near.join(bounded_broadcast(bounds), ["topic", "partition"]).where(F.col("offset").between(F.col("lo"), F.col("hi")))
                 new = first.join(near.select(*RECORD_KEY), RECORD_KEY, "left_anti")
-            new.select(*COLUMNS).write.mode("append").partitionBy("topic").parquet(self.table_dir)
+            new.select(*COLUMNS).repartition(-(-rows // ROWS_PER_TASK), *RECORD_KEY).write.mode("append").partitionBy("topic").parquet(self.table_dir)
         finally:
             first.unpersist()
 
