@@ -2,8 +2,11 @@
 
 import contextlib
 import io
+import re
 
+from tests import inputs
 from wordtide import jobs
+from wordtide.plans import replay
 from wordtide.sources.records import archive_stream
 from wordtide.streaming.job import watermarked_word_counts
 
@@ -37,3 +40,12 @@ def test_stream_plan_has_one_shuffle_and_no_python(spark, tmp_path):
     plan = _plan(counts)
     assert "EventTimeWatermark" in plan
     assert "Python" not in plan
+
+
+def test_progress_deals_more_records_into_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(replay, "RECORDS_PER_TASK", 2)
+    rows = [("chat-in-0", 0, i, None, b"a a b", inputs.at(i), 0, inputs.landing(0)) for i in range(60)]
+    progress = replay.batch_progress(inputs.archive_df(spark, rows))
+    plan = progress._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(landed_at#\d+, word#\d+, timestamp#\d+, 30\)", plan)
+    assert [(r.words, r.emissions) for r in progress.collect()] == [(180, 120)]

@@ -48,6 +48,9 @@ DEFAULT_SWEEP_DELAYS_S = (0, 2, 10, 60, 600, 3600)
 
 KEY = ["word", "timestamp"]
 
+# Records whose words one task counts.
+RECORDS_PER_TASK = 100_000
+
 
 def _has_words(value: str = "value") -> Column:
     """True when a payload yields at least one word (not null, not only spaces)."""
@@ -165,19 +168,24 @@ def late_records(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, deduplica
 def batch_progress(records: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, deduplicated: bool = False) -> DataFrame:
     """Per landing: records, words, dropped words, watermark, latest word time, emissions.
 
-    One pass over the words: counted per (landing, word, timestamp) first, with
-    map-side combining, then per landing; a key emits in a landing when any of
-    its words there was kept.
+    One pass over the words: a record gives each of its words once, the first with
+    the number of all, and a key emits in a landing when its words there were kept.
+    The words are dealt into more partitions the more records there are, so that
+    the keys of one task always fit its memory.
     """
     marks = batch_marks(records, delay_ms, deduplicated=deduplicated)
-    words = marked_words(_firsts(records, deduplicated), marks)
-    per_key = words.groupBy("landed_at", *KEY).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(F.col("kept"), 0).otherwise(1)).alias("n_dropped"),
-        F.max(F.col("kept").cast("int")).alias("emits"),
-    )
+    parts = max(records.sparkSession.sparkContext.defaultParallelism,
+                -(-(marks.agg(F.sum("records")).first()[0] or 0) // RECORDS_PER_TASK))
+    lines = records if deduplicated else first_landings(records.repartition(parts, *RECORD_KEY))
+    split = lines.join(marks.select("landed_at", "watermark"), "landed_at").select(
+        "landed_at", "timestamp", (F.col("watermark").isNull() | (F.col("timestamp") > F.col("watermark"))).alias("kept"),
+        split_words(decode_text("value")).alias("words"))
+    words = split.select("landed_at", "timestamp", "kept", F.size("words").alias("all"), F.posexplode(F.array_distinct("words")).alias("at", "word"))
+    per_key = (words.select("landed_at", *KEY, "kept", F.when(F.col("at") == 0, F.col("all")).otherwise(0).alias("n"))
+               .repartition(parts, "landed_at", *KEY).groupBy("landed_at", *KEY, "kept").agg(F.sum("n").alias("n")))
     per_batch = per_key.groupBy("landed_at").agg(
-        F.sum("n").alias("words"), F.sum("n_dropped").alias("dropped"), F.sum("emits").alias("emissions"),
+        F.sum("n").alias("words"), F.sum(F.when(F.col("kept"), 0).otherwise(F.col("n"))).alias("dropped"),
+        F.count_if("kept").alias("emissions"),
     )
     return (
         marks.select("landed_at", "records", "watermark", "max_word_time")
