@@ -3,7 +3,7 @@
 import pytest
 
 from tests import inputs
-from wordtide.operators.words import count_words, words_of
+from wordtide.operators.words import count_records, count_words, words_of
 from wordtide.sinks import counts, erasure
 from wordtide.sources.records import first_landings, subscribe
 
@@ -57,3 +57,21 @@ def test_a_stopped_run_is_completed_by_another(spark, stored, monkeypatch, step)
             erasure.erase_producers(spark, [b"gone"], *stored)
     erasure.erase_producers(spark, [b"gone"], *stored)
     assert _state(spark, stored) == (LEFT, COUNTS)
+
+
+@pytest.mark.parametrize("busy", [1, 100])
+def test_counts_in_order_of_time_move_messages_not_words(spark, busy):
+    copies = subscribe(inputs.archive_df(spark, RECORDS))
+    counted = count_records(copies, busy)
+    assert sorted(map(tuple, counted.collect())) == sorted(map(tuple, count_words(words_of(first_landings(copies))).collect()))
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert ("hashpartitioning(word" in plan) == (busy == 1)
+
+
+@pytest.mark.parametrize("limit", [0, 50])
+def test_archived_records_are_only_moved_if_tasks_would_write_many_files(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(erasure, "FILES_PER_TASK", limit)
+    records = inputs.archive_df(spark, RECORDS)
+    erasure.write_archive(records, f"{tmp_path}/archive")
+    stored = erasure.read_archive_table(spark, f"{tmp_path}/archive").drop("landed_hour")
+    assert sorted(map(str, stored.collect())) == sorted(map(str, records.select(stored.columns).collect()))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.text import decode_text, split_words, word_rows
 from wordtide.schemas import RECORD_KEY
+from wordtide.sizing import bounded_broadcast
+from wordtide.sources.records import first_landings
 
 
 def decode_payload(records: DataFrame, keep: tuple[str, ...] = tuple(RECORD_KEY)) -> DataFrame:
@@ -46,6 +48,21 @@ def count_words(words: DataFrame) -> DataFrame:
     return words.groupBy("word", "timestamp").agg(F.count(F.lit(1)).alias("word_count"))
 
 
+def count_records(copies: DataFrame, busy: int = 100_000) -> DataFrame:
+    """``count_words`` of archived records, each counted once, with the counts in order of time.
+
+    Messages are brought together by timestamp and split there, since their words
+    would take several times the room on the way. Timestamps with more than
+    ``busy`` copies are counted by word, so that none fills a task.
+    """
+    often = bounded_broadcast(copies.groupBy("timestamp").count().where(F.col("count") > busy).select("timestamp"))
+    records = first_landings(copies).select("timestamp", "value")
+    if often.isEmpty():
+        return count_words(words_of(records.repartitionByRange("timestamp")))
+    rest = records.join(often, "timestamp", "left_anti").repartitionByRange("timestamp")
+    return count_words(words_of(rest)).unionByName(count_words(words_of(records.join(often, "timestamp", "left_semi"))))
+
+
 def word_totals(counts: DataFrame) -> DataFrame:
     """All-time totals per word from per-timestamp counts.
 

@@ -39,20 +39,22 @@ def read_counts(spark: SparkSession, table_dir: str, hours: list[int] | None = N
     return df.join(latest, ["hour", "run"]).where("word IS NOT NULL").select("word", "timestamp", "word_count")
 
 
-def write_counts(counts: DataFrame, table_dir: str, run: int | None = None, hours: list[int] | None = None) -> None:
+def write_counts(counts: DataFrame, table_dir: str, run: int | None = None, hours: list[int] | None = None,
+                 in_order: bool = False) -> None:
     """Add ``counts`` as a new run of every hour they cover, and of ``hours`` even without counts.
 
     Rows are range-partitioned by (timestamp, word) first, so each task holds
     a contiguous stretch of time and writes into few hour folders, and a busy
-    timestamp is still split across tasks by word.
+    timestamp is still split across tasks by word. Counts that are ``in_order``
+    of time already stay where they are.
     """
-    rows = (counts.select("word", "timestamp", "word_count").repartitionByRange("timestamp", "word")
-            .withColumn("hour", hour_of("timestamp")))
+    rows = counts.select("word", "timestamp", "word_count")
+    rows = (rows if in_order else rows.repartitionByRange("timestamp", "word")).withColumn("hour", hour_of("timestamp"))
     if hours:
         rows = rows.unionByName(counts.sparkSession.range(min(hours), max(hours) + 1).select(F.col("id").alias("hour"))
                                 .where(F.col("hour").isin(hours)), allowMissingColumns=True)
-    (rows.withColumn("run", F.lit(run or _stamp()).cast("long"))
-     .write.mode("append").partitionBy("hour", "run").parquet(table_dir))
+    (rows.withColumn("run", F.lit(run or _stamp()).cast("long")).sortWithinPartitions("hour", "run", "timestamp", "word")
+     .write.mode("append").option("compression", "zstd").partitionBy("hour", "run").parquet(table_dir))
 
 
 def hours_between(start: dt.datetime, end: dt.datetime) -> list[int]:

@@ -27,16 +27,24 @@ from wordtide.sources.records import DEFAULT_TOPICS, first_landings, subscribe
 
 COLUMNS = [f.name for f in ARCHIVED_RECORD]
 PART = ["topic", "landed_hour"]
+FILES_PER_TASK = 50
 STORED = "topic string, partition int, offset long, key binary, value binary, timestamp timestamp, timestampType int, landed_at timestamp, landed_hour long, run long"
 
 
 def write_archive(records: DataFrame, table_dir: str, parts: DataFrame | None = None) -> None:
-    """Add ``records`` as a new run of the parts they belong to, and of ``parts`` even without records."""
+    """Add ``records`` as a new run of the parts they belong to, and of ``parts`` even without records.
+
+    Records that lie in order of landing, as archived, are written where they are;
+    others are first brought together by part, or each task would leave many small files.
+    """
     rows = records.select(*COLUMNS).withColumn("landed_hour", hour_of("landed_at"))
+    spread = rows.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct(*PART).alias("parts"))
+    if (spread.agg(F.max("parts")).first()[0] or 0) > FILES_PER_TASK:
+        rows = rows.repartitionByRange(*PART, "partition", "offset")
     if parts is not None:
         rows = rows.unionByName(parts.select(*PART), allowMissingColumns=True)
-    (rows.repartitionByRange(*PART, "partition", "offset").withColumn("run", F.lit(time.time_ns() // 1000))
-     .write.mode("append").partitionBy(*PART, "run").parquet(table_dir))
+    (rows.withColumn("run", F.lit(time.time_ns() // 1000))
+     .write.mode("append").option("compression", "zstd").partitionBy(*PART, "run").parquet(table_dir))
 
 
 def _runs(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -65,28 +73,39 @@ def erase_producers(spark: SparkSession, keys: Iterable[bytes], archive_dir: str
     stopped is completed by another, which reports what was left to change.
     """
     archive = read_archive_table(spark, archive_dir)
-    ids = fresh_dir(spark, "erased-records")
-    archive.where(F.col("key").isin([bytearray(k) for k in keys])).select(*RECORD_KEY).distinct().write.parquet(ids)
-    erased = spark.read.parquet(ids)
+    named = F.coalesce(F.col("key").isin([bytearray(k) for k in keys]), F.lit(False))
+    # Only copies without the key have to be looked up, and few of them belong to an erased record.
+    ids = archive.where(named).select(*RECORD_KEY).distinct()
+    others = bounded_broadcast(archive.where(~named).select(*RECORD_KEY).join(ids, RECORD_KEY, "left_semi").distinct())
+
+    def erased(copies: DataFrame) -> DataFrame:
+        return copies.where(named).unionByName(copies.where(~named).join(others, RECORD_KEY, "left_semi"))
+
+    def kept(copies: DataFrame) -> DataFrame:
+        return copies.where(~named).join(others, RECORD_KEY, "left_anti")
 
     counted = subscribe(archive, topics)
-    gone = words_of(first_landings(counted.join(erased, RECORD_KEY, "left_semi"))).distinct()
-    stay = counted.join(gone.select("timestamp").distinct(), "timestamp", "left_semi").join(erased, RECORD_KEY, "left_anti")
+    words = fresh_dir(spark, "erased-words")
+    words_of(first_landings(erased(counted))).distinct().write.parquet(words)
+    gone = spark.read.parquet(words).where("timestamp IS NOT NULL")
+    stay = kept(counted).join(gone.select("timestamp").distinct(), "timestamp", "left_semi")
     left = count_words(words_of(first_landings(stay)))
+    recounted = gone.join(left, ["word", "timestamp"], "left").select("word", "timestamp", F.coalesce("word_count", F.lit(0)).alias("new_count"))
     hours = [r.hour for r in gone.select(hour_of("timestamp").alias("hour")).distinct().collect()]  # hours, not records
-    found = fresh_dir(spark, "changed-counts")
-    new_count = F.coalesce(left["word_count"], F.lit(0))
+
+    # Stored counts and their corrections meet in order of time, as the table keeps them, so they move once.
+    found = fresh_dir(spark, "corrected-counts")
     stored = read_counts(spark, count_dir, hours).withColumnRenamed("word_count", "old_count")
-    (stored.join(gone, ["word", "timestamp"], "left_semi").join(left, ["word", "timestamp"], "left")
-     .select("word", "timestamp", "old_count", new_count.alias("new_count")).where("old_count != new_count").write.parquet(found))
-    changes = spark.read.parquet(found)
+    (stored.unionByName(recounted, allowMissingColumns=True).repartitionByRange("timestamp", "word")
+     .groupBy("word", "timestamp").agg(F.max("old_count").alias("old_count"), F.max("new_count").alias("new_count"))
+     .where("old_count IS NOT NULL").write.option("compression", "zstd").parquet(found))
+    corrected = spark.read.parquet(found)
+    changes = corrected.where("old_count != new_count")
 
     if not changes.isEmpty():
-        corrected = (read_counts(spark, count_dir, hours).join(changes, ["word", "timestamp"], "left")
-                     .select("word", "timestamp", F.coalesce("new_count", "word_count").alias("word_count")).where("word_count > 0"))
-        write_counts(corrected, count_dir, hours=hours)
-    touched = archive.join(erased, RECORD_KEY, "left_semi").select(*PART).distinct()
-    if not erased.isEmpty():
-        touched = bounded_broadcast(touched)
-        write_archive(archive.join(touched, PART, "left_semi").join(erased, RECORD_KEY, "left_anti"), archive_dir, touched)
+        left_over = corrected.select("word", "timestamp", F.coalesce("new_count", "old_count").alias("word_count")).where("word_count > 0")
+        write_counts(left_over, count_dir, hours=hours, in_order=True)
+    touched = bounded_broadcast(erased(archive).select(*PART).distinct())
+    if not touched.isEmpty():
+        write_archive(kept(archive.join(touched, PART, "left_semi")), archive_dir, touched)
     return changes
