@@ -57,3 +57,10 @@ def test_neighbours_share_words():
     assert sorted(order) == list(range(60))
     changes = sum(a // 20 != b // 20 for a, b in zip(order[:-1], order[1:], strict=True))
     assert changes <= 4
+
+
+def test_all_neighbours_of_a_seed_come_before_other_texts():
+    near = [np.array([5, 100 + i], np.uint32) for i in range(300)]
+    apart = [np.array([100 + i], np.uint32) for i in range(300)]  # each is like one neighbour, but unlike the seed
+    order = Bm25Shard([np.array([5], np.uint32), *near, *apart]).order(0, 4096)
+    assert sorted(order) == list(range(601)) and set(order[:301]) == set(range(301))

@@ -64,7 +64,7 @@ class Bm25Shard:
 
     def __init__(self, docs: list[np.ndarray]):
         self.docs = docs
-        sizes = np.fromiter(map(len, docs), np.int64, len(docs))
+        self.sizes = sizes = np.fromiter(map(len, docs), np.int64, len(docs))
         rows = np.repeat(np.arange(len(docs), dtype=np.uint32), sizes)
         keys = np.sort(np.concatenate(docs).astype(np.uint32) << np.uint32(16) | rows)
         first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
@@ -101,8 +101,9 @@ class Bm25Shard:
                 free = (free - len(self.docs[seed])) % window
             scores = np.where(unused, self.scores(out[-1]), 0)
             near = np.flatnonzero(scores)
-            if len(near) > 256:
-                near = near[np.argpartition(-scores[near], 256)[:256]]
+            if len(near) > 256:  # sorting the best is enough if they fill the window
+                best = near[np.argpartition(-scores[near], 256)[:256]]
+                near = best if self.sizes[best].sum() >= free else near
             near = near[np.argsort(-scores[near], kind="stable")].tolist()
             if not near:
                 while following < len(unused) and not unused[following]:
