@@ -1,12 +1,13 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from tests.llm.rows import DOCS, odd_documents
-from wordtide.llm.language_model import fit, score
+from wordtide.llm.language_model import CONTEXT, NOISE, RATE, LogBilinear, fit, score
 
 
 def languages(seed, n):
@@ -61,6 +62,44 @@ def test_more_text_gives_more_words_vectors_of_their_own_and_small_partitions_le
     assert few[0] == many[0] and many[1] > 0.9 * few[1] > 0.1
 
 
+def test_each_word_of_many_texts_is_looked_up_once(model):
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *args):
+            self.asked += 1
+            return super().get(*args)
+
+    words = Counted(model.vocabulary.words)
+    texts = [" a0 A1\t\x0ba0\n", "", " \r\n", "a1\x1c\u00a0\u00c9 a0"] * 50
+    context, place, classes, listed, found = replace(model.vocabulary, words=words).encode(texts)
+    expected = [w for t in texts for w in [*t.encode().lower().split(), b""]]
+    assert found.to_pylist() == expected and listed.tolist() == [model.vocabulary.words.get(w, -1) for w in expected]
+    assert words.asked == len(set(expected))
+
+
+def test_a_step_follows_the_gradient_token_by_token(model):
+    v = model.vocabulary
+    context, place, classes, _, _ = v.encode([t for _, t in languages(4, 6)] + ["", "a1"])
+    network = LogBilinear(v.mass, v.contexts)
+    e, w, out, bias = (p.astype(float) for p in network.parameters())
+    noise = np.random.default_rng(9).choice(len(v.mass), NOISE, p=network.share / network.share.sum(dtype=float))
+    change = [np.zeros_like(p) for p in (e, w, out, bias)]
+    for p, c in zip(place, classes, strict=True):
+        before = context[p - 1 - np.arange(CONTEXT)]
+        hidden = (e[before] * w).sum(axis=0)
+        for k, true in [(c, 1), *((k, 0) for k in noise)]:
+            error = true - 1 / (1 + np.exp(np.log(NOISE * network.share[k]) - hidden @ out[k] - bias[k]))
+            np.add.at(change[0], before, error * w * out[k])
+            change[1] += error * e[before] * out[k]
+            change[2][k] += error * hidden
+            change[3][k] += error
+    network.learn(context, place, classes, np.random.default_rng(9))
+    for new, old, g in zip(network.parameters(), (e, w, out, bias), change, strict=True):
+        g = g / len(place) * 100
+        assert np.allclose(new, old + RATE * g / np.sqrt(0.1 + g * g), atol=1e-4)
+
+
 def test_empty_training(spark):
     docs = spark.createDataFrame(odd_documents(), DOCS)
     rows = score(docs, fit(docs.limit(0))).collect()

@@ -21,13 +21,14 @@ to the tasks, whose number is bounded by the least count; the others are joined.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,32 +39,30 @@ CONTEXT, DIMENSIONS = 4, 16
 WORD_CLASSES, ENDING_CLASSES = 192, 62
 # A word is sent to the tasks if it is at least this share of all tokens, so there are at most as many words as its inverse.
 LISTED_SHARE = 1 / 2_000_000
-END = b""
 NOISE, BATCH, RATE = 64, 2048, 0.1
 SCORED = 512  # tokens whose scores for all classes fit a core's own cache
 OWN_COUNT = 200  # a rarer word has its class's context vector
 TASK_TOKENS = 1_000_000  # a training task reads about as many or more
 BLOCK = 1024  # parameters sent as one row
+COUNTED, TOGETHER = 1 << 22, 1 << 21  # characters of the texts that are counted and scored at once
 
 
-def tokens(texts: list[str]) -> list[list[bytes]]:
-    return [[*utf8(t).lower().split(), END] for t in texts]
+def tokens(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The tokens of all texts in order, and how many each text has."""
+    bare = (utf8(t).lower().strip() for t in texts)
+    # The blank after a text's last word splits off an empty part, its end; a text without words is that part alone.
+    parts = pc.ascii_split_whitespace(pa.array([t and t + b" " for t in bare], pa.string()))
+    return parts.flatten().cast(pa.binary()), parts.value_lengths().to_numpy()
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
     """``token`` (bytes; the end is empty) and its number ``n`` in the column ``text``."""
 
-    def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
-        for frame in parts:
-            for _, group in batches(frame["text"].tolist()):
-                seen.update(chain.from_iterable(tokens(group)))
-                if len(seen) > 500_000:
-                    yield pd.DataFrame({"token": list(seen), "n": list(seen.values())})
-                    seen.clear()
-        yield pd.DataFrame({"token": list(seen), "n": list(seen.values())})
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, group in batches(chain.from_iterable(b.column(0).to_pylist() for b in parts), COUNTED):
+            yield pa.record_batch(pc.value_counts(tokens(group)[0]).flatten(), ["token", "n"])
 
-    return texts.select("text").mapInPandas(count, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(count, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -87,23 +86,22 @@ class Vocabulary:
     def contexts(self) -> int:
         return int(max(self.pad, self.word_context.max())) + 1
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
         """Context vectors in order with ``CONTEXT`` pads before each text, and of the tokens their places there, classes,
         listed words or -1, and bytes."""
-        parts = tokens(texts)
-        words = list(chain.from_iterable(parts))
-        listed = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
-        classes = self.word_class[listed]
-        rest = np.flatnonzero(listed < 0)
+        words, sizes = tokens(texts)
+        found = words.dictionary_encode()  # each word is looked up once
+        distinct = found.dictionary.to_numpy(zero_copy_only=False)
+        number = np.fromiter(map(self.words.get, distinct, repeat(-1)), np.int64, len(distinct))
+        classes, context = self.word_class[number], self.word_context[number]
+        rest = np.flatnonzero(number < 0)
         other = len(self.mass) - 1
-        classes[rest] = [self.endings.get(words[i][-2:], other) for i in rest.tolist()]
-        context = self.word_context[listed]
-        context[rest] = classes[rest]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-        place = np.arange(len(words)) + CONTEXT * np.repeat(np.arange(1, len(parts) + 1), sizes)
-        out = np.full(len(words) + CONTEXT * len(parts), self.pad, np.int64)
-        out[place] = context
-        return out, place, classes, listed, words
+        classes[rest] = context[rest] = [self.endings.get(w[-2:], other) for w in distinct[rest]]
+        each = found.indices.to_numpy()
+        place = np.arange(len(words)) + CONTEXT * np.repeat(np.arange(1, len(texts) + 1), sizes)
+        out = np.full(len(words) + CONTEXT * len(texts), self.pad, np.int64)
+        out[place] = context[each]
+        return out, place, classes[each], number[each], words
 
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
@@ -127,6 +125,11 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary({w: i for i, w in enumerate(words)}, classes, context, np.log10(np.append(n, 0) + 0.5), endings, mass, total, distinct)
 
 
+def nearby(vectors: np.ndarray, i: int) -> np.ndarray:
+    """Of the vectors that lie before each place, those ``i`` before the nearest."""
+    return vectors[CONTEXT - 1 - i:len(vectors) - i]
+
+
 class LogBilinear:
     """Context vectors, position weights, class vectors and biases, with one accumulated square per parameter."""
 
@@ -152,62 +155,72 @@ class LogBilinear:
             p[...] = flat[at:at + p.size].reshape(p.shape)
             at += p.size
 
-    def hidden(self, context: np.ndarray, place: np.ndarray) -> np.ndarray:
-        total = self.context[context[place - 1]] * self.position[0]
+    def hidden(self, vectors: np.ndarray) -> np.ndarray:
+        """The weighted sums of every ``CONTEXT`` vectors that lie together."""
+        total = nearby(vectors, 0) * self.position[0]
         for i in range(1, CONTEXT):
-            total += self.context[context[place - i - 1]] * self.position[i]
+            total += nearby(vectors, i) * self.position[i]
         return total
 
     def learn(self, context: np.ndarray, place: np.ndarray, classes: np.ndarray, rng: np.random.Generator) -> None:
         """One noise-contrastive step per ``BATCH`` tokens; the noise draws are shared within a step."""
-        columns, number = np.arange(DIMENSIONS), np.zeros(len(self.context), np.int64)
+        columns, number, k = np.arange(DIMENSIONS), np.zeros(len(self.context), np.int64), len(self.share)
+        drawn, up_to = np.log(NOISE * self.share), np.cumsum(self.share / self.share.sum(dtype=np.float64))
+        up_to /= up_to[-1]
+
+        def gather(index: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+            return np.bincount((index[:, None] * DIMENSIONS + columns).ravel(), rows.ravel(), size * DIMENSIONS).reshape(size, -1)
+
         for start in range(0, len(place), BATCH):
-            at = place[start:start + BATCH]
-            target, n = classes[start:start + BATCH], len(at)
-            noise = rng.choice(len(self.share), NOISE, p=self.share / self.share.sum(dtype=np.float64))
-            hidden = self.hidden(context, at)
-            true = np.einsum("ij,ij->i", hidden, self.output[target]) + self.bias[target] - np.log(NOISE * self.share[target])
+            at, target = place[start:start + BATCH], classes[start:start + BATCH]
+            noise = up_to.searchsorted(rng.random(NOISE), side="right")
+            # Neighbouring tokens share their context, so each of its vectors is read and changed once.
+            before, at = context[at[0] - CONTEXT:at[-1]], at - at[0]
+            vectors = self.context.take(before, axis=0)
+            hidden = self.hidden(vectors).take(at, axis=0)
+            own, other, offset = self.output.take(target, axis=0), self.output[noise], self.bias - drawn
+            up = 1 / (1 + np.exp(np.einsum("ij,ij->i", hidden, own) + offset[target]))
             # In place and with rows that lie together, as these are the step's largest arrays.
-            down = hidden @ np.ascontiguousarray(self.output[noise].T)
-            down += self.bias[noise] - np.log(NOISE * self.share[noise])
+            down = hidden @ np.ascontiguousarray(other.T)
+            down += offset[noise]
             np.exp(np.negative(down, out=down), out=down)
             down += 1
             np.divide(-1, down, out=down)
-            up = 1 / (1 + np.exp(true))
-            back = up[:, None] * self.output[target] + down @ self.output[noise]
-
-            def gather(index: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-                return np.bincount((index[:, None] * DIMENSIONS + columns).ravel(), rows.ravel(), size * DIMENSIONS).reshape(size, -1)
-
-            output = gather(target, up[:, None] * hidden, len(self.share))
-            np.add.at(output, noise, down.T @ hidden)
-            bias = np.bincount(target, up, len(self.share)) + np.bincount(noise, down.sum(axis=0), len(self.share))
-            before = [context[at - i - 1] for i in range(CONTEXT)]
-            position = np.array([np.einsum("ij,ij->j", self.context[b], back) for b in before])
+            back = np.zeros((len(before) - CONTEXT + 1, DIMENSIONS), np.float32)
+            back[at] = up[:, None] * own + down @ other
+
+            output = gather(target, up[:, None] * hidden, k) + gather(noise, down.T @ hidden, k)
+            bias = np.bincount(target, up, k) + np.bincount(noise, down.sum(axis=0), k)
+            position = np.array([np.einsum("ij,ij->j", nearby(vectors, i), back) for i in range(CONTEXT)])
+            change = np.zeros_like(vectors)
+            for i in range(CONTEXT):
+                nearby(change, i)[...] += self.position[i] * back
             # Only the vectors in use change, so a step costs the same however many there are.
-            used = np.flatnonzero(np.bincount(np.concatenate(before), minlength=len(number)))
+            used = np.flatnonzero(np.bincount(before, minlength=len(number)))
             number[used] = np.arange(len(used))
-            vectors = sum(gather(number[b], self.position[i] * back, len(used)) for i, b in enumerate(before))
-            for p, s, g, rows in zip(self.parameters(), self.squares, (vectors, position, output, bias), (used, ..., ..., ...), strict=True):
-                g = (g / n).astype(np.float32) * 100
-                s[rows] += g * g
-                p[rows] += RATE * g / np.sqrt(s[rows])
+            changes = gather(number[before], change, len(used)), position, output, bias
+            for p, s, g, rows in zip(self.parameters(), self.squares, changes, (used, ..., ..., ...), strict=True):
+                g = (g / len(at)).astype(np.float32) * 100
+                squares = s[rows] + g * g
+                s[rows] = squares
+                p[rows] += RATE * g / np.sqrt(squares)
 
     def log_probabilities(self, context: np.ndarray, place: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Natural log-probability of each token's class, normalised over all classes."""
         out = np.empty(len(place), np.float32)
         weights, bias = np.ascontiguousarray(self.output.T), self.bias
-        scores = np.empty((SCORED, len(bias)), np.float32)
+        scores, ones = np.empty((SCORED, len(bias)), np.float32), np.ones(len(bias), np.float32)
         for start in range(0, len(place), SCORED):
             at, own = place[start:start + SCORED], classes[start:start + SCORED]
-            some = np.matmul(self.hidden(context, at), weights, out=scores[:len(at)])
+            hidden = self.hidden(self.context.take(context[at[0] - CONTEXT:at[-1]], axis=0)).take(at - at[0], axis=0)
+            some = np.matmul(hidden, weights, out=scores[:len(at)])
             some += bias
             true, top = some[np.arange(len(at)), own], 0
             if some.max(initial=0) > 60 or true.min(initial=0) < -60:  # exponentials might leave the range of single precision
                 top = some.max(axis=1)
                 some -= top[:, None]
             np.exp(some, out=some)
-            out[start:start + SCORED] = true - top - np.log(some.sum(axis=1))
+            out[start:start + SCORED] = true - top - np.log(some @ ones)
         return out
 
 
@@ -260,32 +273,30 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_co
     seen = float(np.log10(1 - 0.5 / total)) if words.total else 0.0
     shared = docs.sparkSession.sparkContext.broadcast((words, model.network))
 
-    def parts_of(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parts_of(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v, network = shared.value
         class_mass = np.log10(v.mass)
-        for frame in parts:
-            ids = frame["id"].tolist()
-            for start, group in batches(frame["text"].tolist()):
-                context, place, classes, listed, found = v.encode(group)
+        for b in parts:
+            for start, group in batches(b.column(1).to_pylist(), TOGETHER):
+                context, place, classes, listed, words = v.encode(group)
                 ends = np.flatnonzero(np.diff(place, append=place[-1] + CONTEXT + 1) > 1) + 1
                 starts = np.concatenate(([0], ends[:-1]))
                 term = network.log_probabilities(context, place, classes) / np.log(10) - class_mass[classes] + seen
                 known = listed >= 0
                 count = np.where(known, v.log_count[listed], 0.0)
                 rare = np.flatnonzero(~known)
-                cuts = np.searchsorted(rare, np.append(starts, len(found))).tolist()
-                names, terms = [found[i] for i in rare.tolist()], term[rare].astype(np.float32)
-                yield pd.DataFrame({
-                    "id": ids[start:start + len(group)], "n_tokens": ends - starts,
+                cuts = pa.array(np.searchsorted(rare, np.append(starts, len(words))), pa.int32())
+                yield pa.record_batch({
+                    "id": b.column(0).slice(start, len(group)), "n_tokens": ends - starts,
                     "n_known": np.add.reduceat(known.astype(np.int64), starts), "base_score": np.add.reduceat(count, starts),
                     "score": np.add.reduceat(np.where(known, term + count, 0.0), starts),
-                    "rare": [names[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)],
-                    "terms": [terms[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]})
+                    "rare": pa.ListArray.from_arrays(cuts, words.take(pa.array(rare))),
+                    "terms": pa.ListArray.from_arrays(cuts, pa.array(term[rare].astype(np.float32)))})
 
     kind = docs.schema[id_col].dataType.simpleString()
     listed = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-              .mapInPandas(parts_of, f"id {kind}, n_tokens long, n_known long, base_score double, score double, "
-                                     "rare array<binary>, terms array<float>")
+              .mapInArrow(parts_of, f"id {kind}, n_tokens long, n_known long, base_score double, score double, "
+                                    "rare array<binary>, terms array<float>")
               .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     counts = (model.counts.where(F.col("n") < words.total * LISTED_SHARE)
               .select(F.xxhash64("token").alias("token"), "n"))
